@@ -1,0 +1,18 @@
+"""Join helpers: a broadcast that is taken only behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Meant for dimension tables (dictionaries, codebooks). The count is one cheap job over a
+    small table; beyond the bound the join falls back to a shuffle join, which always works.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
