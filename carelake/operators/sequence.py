@@ -33,6 +33,7 @@ def sequence_scan(
     sum_cols: Sequence[str] = (),
     fill_cols: Sequence[str] = (),
     number: str | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """Add ordered-sequence columns per ``key``.
 
@@ -42,13 +43,15 @@ def sequence_scan(
     * ``number``: 1-based position of the row, when a name is given.
 
     ``order`` must be a total order within a key (add a unique id as the last column) and
-    ``bucket`` must not decrease along it (e.g. the date of the leading timestamp).
+    ``bucket`` must not decrease along it (e.g. the date of the leading timestamp). With
+    ``descending`` the scan runs backwards: every order column and the bucket are reversed.
     """
     keys = [key] if isinstance(key, str) else list(key)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     ordered = df.withColumn(_B, bucket)
     part = keys + [_B]
-    w_in = Window.partitionBy(*part).orderBy(*order_cols)
+    scan_order = [o.desc() for o in order_cols] if descending else order_cols
+    w_in = Window.partitionBy(*part).orderBy(*scan_order)
     w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     inner = ordered.withColumn("_rn", F.row_number().over(w_in))
@@ -60,14 +63,15 @@ def sequence_scan(
         inner = inner.withColumn(f"_fill_{c}", F.last(F.col(c), ignorenulls=True).over(w_run))
 
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
+    last_by = F.min_by if descending else F.max_by  # the last row of a bucket in scan order
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.max_by(F.col(c), order_struct).alias(f"_blast_{c}") for c in lag_cols]
+    aggs += [last_by(F.col(c), order_struct).alias(f"_blast_{c}") for c in lag_cols]
     aggs += [F.sum(F.col(c)).alias(f"_btot_{c}") for c in sum_cols]
     aggs += [
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_bfill_{c}") for c in fill_cols
+        last_by(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_bfill_{c}") for c in fill_cols
     ]
     summary = ordered.groupBy(*part).agg(*aggs)
-    w_b = Window.partitionBy(*keys).orderBy(_B)
+    w_b = Window.partitionBy(*keys).orderBy(F.col(_B).desc() if descending else F.col(_B))
     w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *part,

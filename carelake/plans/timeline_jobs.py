@@ -160,26 +160,25 @@ def _schedules(spark: SparkSession, base_dir: str) -> DataFrame:
 def return_to_clinic_adherence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each scheduled return against the patient's actual next visit: days early or late.
 
-    A forward as-of lookup: schedules and encounters are scanned per patient in *descending*
-    time, schedules before encounters at equal times (strictly later visits only), and each
-    schedule takes the last visit time seen, i.e. the earliest later one.
+    A forward as-of lookup: schedules (kind 1) and encounters (kind 0) are scanned per patient
+    backwards in time, so at equal times a schedule comes before the visits (only strictly
+    later visits count), and each schedule takes the last visit seen: the earliest later one.
     """
     sched = _schedules(spark, base_dir)
     probes = sched.select(
         "obs_id", "encounter_id", "patient_id", "scheduled_date",
         F.col("patient_id").alias("pid"), F.col("encounter_datetime").alias("t"),
-        F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("visit"),
+        F.lit(1).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("visit"),
     )
     visits = table(spark, base_dir, "encounters").where(F.col("patient_id").isNotNull()).select(
         F.lit(None).cast("bigint").alias("obs_id"), F.col("encounter_id"), F.lit(None).cast("bigint").alias("patient_id"),
         F.lit(None).cast("date").alias("scheduled_date"), F.col("patient_id").alias("pid"),
-        F.col("encounter_datetime").alias("t"), F.lit(1).alias("kind"), F.col("encounter_datetime").alias("visit"),
+        F.col("encounter_datetime").alias("t"), F.lit(0).alias("kind"), F.col("encounter_datetime").alias("visit"),
     )
     both = probes.unionByName(visits)
-    neg_t = -F.unix_micros(F.col("t"))
-    order = [neg_t, F.col("kind"), F.coalesce(F.col("obs_id"), F.col("encounter_id"))]
-    scanned = sequence_scan(both, "pid", order, -day_bucket("t"), fill_cols=["visit"])
-    out = scanned.where(F.col("kind") == 0)
+    order = ["t", "kind", F.coalesce(F.col("obs_id"), F.col("encounter_id"))]
+    scanned = sequence_scan(both, "pid", order, day_bucket("t"), fill_cols=["visit"], descending=True)
+    out = scanned.where(F.col("kind") == 1)
     next_date = F.to_date("last_visit")
     return out.select(
         "obs_id", "encounter_id", "patient_id", "scheduled_date",
