@@ -62,13 +62,14 @@ def has_concept(obs: Column | str, concept: int) -> Column:
 def decode_coded(obs: Column | str, concept: int, rules: Sequence[tuple[int, int]]) -> Column:
     """Smallest code whose answer token occurs in ``obs``, else NULL.
 
-    ``rules`` is a list of ``(code, answer_id)``. The chain is built in ascending code order so
-    the first matching branch is the smallest code, and it sits behind one ``!!C=`` guard: most
-    concepts are absent from a row, so most rows pay one substring scan per column instead of one
-    per rule. Token order in the string never changes the result.
+    ``rules`` is a list of ``(code, answer_id)``; a rule whose answer is None never matches.
+    The chain is built in ascending code order so the first matching branch is the smallest
+    code, and it sits behind one ``!!C=`` guard: most concepts are absent from a row, so most
+    rows pay one substring scan per column instead of one per rule. Token order in the string
+    never changes the result.
     """
     o = _col(obs)
-    ordered = sorted({(int(code), int(ans)) for code, ans in rules})
+    ordered = sorted({(int(code), int(ans)) for code, ans in rules if ans is not None})
     if not ordered:
         return F.lit(None).cast("int")
     chain = None

@@ -29,7 +29,7 @@ class ReportColumn:
     name: str
     concept: int
     kind: str
-    rules: tuple[tuple[int, int], ...] = ()  # (code, answer_id), ascending code
+    rules: tuple[tuple[int, int | None], ...] = ()  # (code, answer_id), ascending code
 
     @property
     def coded(self) -> bool:
@@ -81,9 +81,10 @@ class ReportDefinition:
             if (entry["name"], entry["concept"], entry["kind"]) != (name, int(concept), kind):
                 raise ValueError(f"codebook position {pos} names two different columns")
             if kind == CODED:
-                if answer is None or code is None:
-                    raise ValueError(f"coded column {name!r} has a rule without answer or code")
-                entry["rules"].add((int(code), int(answer)))
+                if code is None:
+                    raise ValueError(f"coded column {name!r} has a rule without a code")
+                # a rule without an answer is kept (it is listed) but can never match
+                entry["rules"].add((int(code), None if answer is None else int(answer)))
             elif kind not in FREE_VALUE_KINDS:
                 raise ValueError(f"unknown value_kind {kind!r} for column {name!r}")
         cols = []
@@ -92,7 +93,8 @@ class ReportDefinition:
             codes = [c for c, _ in e["rules"]]
             if len(codes) != len(set(codes)):
                 raise ValueError(f"column {e['name']!r} gives one code to two answers")
-            cols.append(ReportColumn(pos, e["name"], e["concept"], e["kind"], tuple(sorted(e["rules"]))))
+            rules = tuple(sorted(e["rules"], key=lambda r: r[0]))
+            cols.append(ReportColumn(pos, e["name"], e["concept"], e["kind"], rules))
         names = [c.name for c in cols]
         if len(names) != len(set(names)):
             raise ValueError("two codebook positions share a report column name")

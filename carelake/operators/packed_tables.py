@@ -26,7 +26,7 @@ def render_value(obs: DataFrame | None = None):
     return F.coalesce(
         F.col("value_coded").cast("string"),
         F.date_format(F.col("value_datetime"), "yyyy-MM-dd"),
-        F.format_string("%.4f", F.col("value_numeric") + F.lit(0.0)),
+        F.when(F.col("value_numeric").isNotNull(), F.format_string("%.4f", F.col("value_numeric") + F.lit(0.0))),
         F.col("value_text"),
     )
 

@@ -130,7 +130,7 @@ def codes_from_observations(obs: DataFrame, definition: ReportDefinition, prefix
     spark = obs.sparkSession
     coded = definition.coded_columns
     rules = spark.createDataFrame(
-        [(c.concept, ans, c.pos, code) for c in coded for code, ans in c.rules],
+        [(c.concept, ans, c.pos, code) for c in coded for code, ans in c.rules if ans is not None],
         "concept_id int, value_coded int, column_pos int, code int",
     )
     matched = obs.where(F.col("encounter_id").isNotNull() & F.col("value_coded").isNotNull()).select(

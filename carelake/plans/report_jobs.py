@@ -94,7 +94,7 @@ def unmapped_answers(spark: SparkSession, base_dir: str) -> DataFrame:
         [(c.name, c.concept, str(c.concept)) for c in coded], "report_column string, concept_id int, concept_text string"
     )
     listed = spark.createDataFrame(
-        [(c.name, str(ans)) for c in coded for _, ans in c.rules], "report_column string, value string"
+        [(c.name, str(ans)) for c in coded for _, ans in c.rules if ans is not None], "report_column string, value string"
     )
     toks = packed_tables.unpack_observations(_cohort(spark, base_dir), keys=()).select("concept_text", "value")
     per_column = toks.join(bounded_broadcast(cols), "concept_text").select("report_column", "concept_id", "value")
