@@ -59,7 +59,28 @@ def has_concept(obs: Column | str, concept: int) -> Column:
     return _col(obs).contains(concept_prefix(concept))
 
 
-def decode_coded(obs: Column | str, concept: int, rules: Sequence[tuple[int, int]]) -> Column:
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ref(obs: str) -> str:
+    """A column name as a quoted SQL identifier (``a.b`` stays a field path)."""
+    return ".".join(f"`{part}`" for part in obs.split("."))
+
+
+def decode_coded_sql(obs: str, concept: int, rules: Sequence[tuple[int, int | None]]) -> str:
+    """SQL text of ``decode_coded`` over the SQL expression ``obs``."""
+    ordered = sorted({(int(code), int(ans)) for code, ans in rules if ans is not None})
+    if not ordered:
+        return "CAST(NULL AS INT)"
+    branches = " ".join(
+        f"WHEN contains({obs}, {sql_string(answer_token(concept, ans))}) THEN {code}" for code, ans in ordered
+    )
+    return f"CAST(CASE WHEN contains({obs}, {sql_string(concept_prefix(concept))}) THEN CASE {branches} END END AS INT)"
+
+
+def decode_coded(obs: Column | str, concept: int, rules: Sequence[tuple[int, int | None]]) -> Column:
     """Smallest code whose answer token occurs in ``obs``, else NULL.
 
     ``rules`` is a list of ``(code, answer_id)``; a rule whose answer is None never matches.
@@ -67,8 +88,13 @@ def decode_coded(obs: Column | str, concept: int, rules: Sequence[tuple[int, int
     code, and it sits behind one ``!!C=`` guard: most concepts are absent from a row, so most
     rows pay one substring scan per column instead of one per rule. Token order in the string
     never changes the result.
+
+    With ``obs`` given as a column name the expression is built as SQL text and parsed once,
+    which keeps plans with hundreds of such columns quick to build.
     """
-    o = _col(obs)
+    if isinstance(obs, str):
+        return F.expr(decode_coded_sql(sql_ref(obs), concept, rules))
+    o = obs
     ordered = sorted({(int(code), int(ans)) for code, ans in rules if ans is not None})
     if not ordered:
         return F.lit(None).cast("int")
@@ -129,6 +155,30 @@ def concept_id_of(concept_text: Column) -> Column:
     return F.when(concept_text.rlike(CONCEPT_ID_TEXT), concept_text.cast("int"))
 
 
+def token_bodies_sql(obs: str) -> str:
+    """SQL text of ``token_bodies`` over the SQL expression ``obs``."""
+    return (
+        f"CASE WHEN {obs} IS NULL THEN NULL "
+        f"WHEN startswith({obs}, '!!') AND endswith({obs}, '!!') "
+        f"THEN split(substring({obs}, 3, greatest(length({obs}) - 4, 0)), {sql_string(PIECE_SEP_REGEX)}, -1) "
+        f"ELSE CAST(array() AS ARRAY<STRING>) END"
+    )
+
+
+def extract_values_sql(obs: str, concept: int) -> str:
+    """SQL text of ``extract_values`` over the SQL expression ``obs``."""
+    head = f"{int(concept)}{EQ}"
+    values = (
+        f"transform(filter({token_bodies_sql(obs)}, p -> startswith(p, {sql_string(head)})), "
+        f"p -> substring(p, {len(head) + 1}))"
+    )
+    return (
+        f"CASE WHEN {obs} IS NULL THEN NULL "
+        f"WHEN contains({obs}, {sql_string(concept_prefix(concept))}) THEN {values} "
+        f"ELSE CAST(array() AS ARRAY<STRING>) END"
+    )
+
+
 def extract_values(obs: Column | str, concept: int) -> Column:
     """Every value of ``concept`` in string order; empty array when none; NULL for NULL obs.
 
@@ -136,7 +186,9 @@ def extract_values(obs: Column | str, concept: int) -> Column:
     exactly, i.e. the body starts with ``C=`` (ids hold no ``=``). The ``!!C=`` guard skips the
     split for rows that cannot hold such a token: every token of C is preceded by ``!!``.
     """
-    o = _col(obs)
+    if isinstance(obs, str):
+        return F.expr(extract_values_sql(sql_ref(obs), concept))
+    o = obs
     head = f"{int(concept)}{EQ}"
     n = len(head)
     values = F.transform(
@@ -150,6 +202,9 @@ def extract_values(obs: Column | str, concept: int) -> Column:
 
 def decode_values(obs: Column | str, concept: int) -> Column:
     """The free-value report column: ``extract_values`` where a token exists, else NULL."""
+    if isinstance(obs, str):
+        vals = extract_values_sql(sql_ref(obs), concept)
+        return F.expr(f"CASE WHEN size({vals}) > 0 THEN {vals} END")
     vals = extract_values(obs, concept)
     return F.when(F.size(vals) > 0, vals)
 

@@ -126,9 +126,26 @@ def table_glob(base_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``base_dir`` with its declared schema.
+
+    With ``spread``, an input that yields fewer splits than the session has cores is spread
+    round-robin over all of them (see ``spread_small_input``).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    A Parquet file is split by row groups, so a small table can arrive as a single split and
+    leave all but one core idle during CPU-heavy decoding. Large inputs have far more splits
+    than cores and are returned unchanged, so at scale this adds nothing. Filters and column
+    pruning still reach the scan below the round-robin exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
