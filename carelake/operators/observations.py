@@ -69,8 +69,8 @@ def extract_for_encounter_ids(obs: DataFrame, encounters: DataFrame, ids: Sequen
     """
     ids = [int(i) for i in ids]
     o = obs.where(F.col("encounter_id").isin(ids))
-    e = encounters.where(F.col("encounter_id").isin(ids))
-    return observation_extract(o, e)
+    enc = _encounter_side(encounters.where(F.col("encounter_id").isin(ids)))
+    return o.join(enc, o["encounter_id"] == enc["_enc_id"], "left").select(*EXTRACT_COLUMNS)
 
 
 def extract_for_encounter_types(obs: DataFrame, encounters: DataFrame, types: Sequence[int] = ONCOLOGY_TYPES) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
@@ -109,7 +110,7 @@ def _risk_pipeline() -> Pipeline:
     assembled = VectorAssembler(
         inputCols=["lead_days", "log_visits", "gap_days", "first_visit", "cat"], outputCol="features", handleInvalid="keep"
     )
-    lr = LogisticRegression(labelCol="missed", featuresCol="features", maxIter=50, regParam=0.01, standardization=True)
+    lr = LogisticRegression(labelCol="missed", featuresCol="features", maxIter=30, regParam=0.01, standardization=True)
     return Pipeline(stages=[hashed, assembled, lr])
 
 
@@ -136,7 +137,7 @@ def fit_missed_visit_model(examples: DataFrame, train_share: float = TRAIN_SHARE
 
 def missed_visit_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk that the patient misses the return scheduled at each oncology encounter."""
-    examples = missed_visit_examples(spark, base_dir)
+    examples = missed_visit_examples(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = fit_missed_visit_model(examples)
     onc = examples.where(F.col("encounter_type").isin(list(ONCOLOGY_TYPES)))
     scored = fitted.model.transform(onc)
@@ -273,7 +274,7 @@ def fit_cancer_type_model(examples: DataFrame, test_share: float = 0.2) -> Imput
 
 def cancer_type_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """A proposed cancer type, with its probability, for oncology encounters lacking one."""
-    examples = cancer_type_examples(spark, base_dir)
+    examples = cancer_type_examples(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = fit_cancer_type_model(examples)
     missing = examples.where(F.col("cancer_type").isNull())
     scored = fitted.model.transform(missing)
