@@ -10,9 +10,10 @@ aggregates, so training data never leaves the cluster, and scoring is a projecti
   numeric question and per patient, learned with mergeable quantile sketches; a value far from
   both, a ratio near 100 or 1/100 of the patient's usual value, or a zero or negative value on
   a question whose values are normally positive, is flagged.
-* ``cancer_type_imputation_model``: multinomial naive Bayes over hashed tokens (the other coded
-  report answers and the words of the free-text answers), fitted on oncology encounters with a
-  recorded cancer type and used to propose one where it is missing.
+* ``cancer_type_imputation_model``: regularised multinomial logistic regression over hashed
+  tokens (the other coded report answers and the words of the free-text answers), fitted on
+  oncology encounters with a recorded cancer type and used to propose one where it is missing.
+  Without signal in the tokens it falls back to the class frequencies.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -249,8 +250,8 @@ def imputation_tokens(definition: ReportDefinition, obs: str) -> Column:
 def _imputation_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES),
-            NaiveBayes(labelCol="label", featuresCol="features", modelType="multinomial", smoothing=1.0),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
+            LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=40, regParam=0.05),
         ]
     )
 
@@ -258,18 +259,30 @@ def _imputation_pipeline() -> Pipeline:
 @dataclass
 class ImputationModel:
     model: PipelineModel
+    labels: list[int]  # class index -> cancer_type code
     held_out_accuracy: float | None
 
+    def predicted_code(self, prediction: Column) -> Column:
+        codes = F.array(*[F.lit(c) for c in self.labels])
+        return F.element_at(codes, prediction.cast("int") + 1)
+
 
 def fit_cancer_type_model(examples: DataFrame, test_share: float = 0.2) -> ImputationModel:
-    """Fit on encounters with a cancer type; report accuracy on a random held-out share."""
-    labelled = examples.where(F.col("cancer_type").isNotNull()).withColumn("label", F.col("cancer_type").cast("double"))
-    train, test = labelled.randomSplit([1 - test_share, test_share], seed=SEED)
+    """Fit on encounters with a cancer type; report accuracy on a random held-out share.
+
+    Codes are indexed to contiguous class numbers first (the classifier needs 0..k-1), and
+    predictions are mapped back through the same index.
+    """
+    labelled = examples.where(F.col("cancer_type").isNotNull())
+    indexer = StringIndexer(inputCol="cancer_type", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
+    labels = [int(x) for x in indexer.labels]
+    indexed = indexer.transform(labelled)
+    train, test = indexed.randomSplit([1 - test_share, test_share], seed=SEED)
     acc = None
     if not test.isEmpty():
         probe = _imputation_pipeline().fit(train)
         acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(probe.transform(test))
-    return ImputationModel(_imputation_pipeline().fit(labelled), acc)
+    return ImputationModel(_imputation_pipeline().fit(indexed), labels, acc)
 
 
 def cancer_type_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,6 +293,6 @@ def cancer_type_imputation_model(spark: SparkSession, base_dir: str) -> DataFram
     scored = fitted.model.transform(missing)
     return scored.select(
         "encounter_id", "person_id",
-        F.col("prediction").cast("int").alias("predicted_cancer_type"),
+        fitted.predicted_code(F.col("prediction")).alias("predicted_cancer_type"),
         F.array_max(vector_to_array("probability")).alias("probability"),
     )
