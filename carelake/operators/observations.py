@@ -5,10 +5,11 @@ fact tables that grow with the data, so neither side is broadcast by hint; Spark
 execution switches to a broadcast at run time only when a filtered side measures under
 ``spark.sql.autoBroadcastJoinThreshold``.
 
-Rows whose ``encounter_id`` is NULL can never match, yet a sort-merge join would hash them all
-into one shuffle partition (about 2% of observations here, far more on some sources). They are
-split off before the join and added back with NULL encounter fields, so the join only shuffles
-keys that can match.
+Rows whose ``encounter_id`` is NULL can never match, yet a sort-merge join hashes them all into
+one shuffle partition (about 2% of observations here, far more on some sources). Adaptive
+execution's skew-join handling (``spark.sql.adaptive.skewJoin.enabled``, on by default) detects
+that partition at run time and splits it across tasks, which it can do for the preserved side of
+a left outer join; the observation table is therefore scanned once, not once per key class.
 """
 
 from __future__ import annotations
@@ -46,19 +47,9 @@ def observation_extract(obs: DataFrame, encounters: DataFrame, extra: Sequence[s
     unknown ``encounter_id`` stay, with NULL patient, time and visit. ``extra`` appends more
     observation columns after the 17.
     """
-    obs_cols = [c for c in EXTRACT_COLUMNS if c not in ENCOUNTER_FIELDS] + list(extra)
-    keyed = obs.where(F.col("encounter_id").isNotNull())
-    unkeyed = obs.where(F.col("encounter_id").isNull())
-    enc = _encounter_side(encounters)
-    joined = keyed.join(enc, keyed["encounter_id"] == enc["_enc_id"], "left").drop("_enc_id")
-    nulls = unkeyed.select(*obs_cols, *[F.lit(None).cast(t).alias(c) for c, t in _field_types(encounters)])
-    out_cols = EXTRACT_COLUMNS + list(extra)
-    return joined.select(*out_cols).unionByName(nulls.select(*out_cols))
-
-
-def _field_types(encounters: DataFrame) -> list[tuple[str, str]]:
-    types = dict((f.name, f.dataType.simpleString()) for f in encounters.schema.fields)
-    return [(c, types[c]) for c in ENCOUNTER_FIELDS]
+    enc = _encounter_side(encounters.where(F.col("encounter_id").isNotNull()))
+    joined = obs.join(enc, obs["encounter_id"] == enc["_enc_id"], "left")
+    return joined.select(*EXTRACT_COLUMNS, *extra)
 
 
 def extract_for_encounter_ids(obs: DataFrame, encounters: DataFrame, ids: Sequence[int]) -> DataFrame:
