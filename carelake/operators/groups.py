@@ -26,6 +26,9 @@ def resolve_roots(nodes: DataFrame, node: str = "obs_id", parent: str = "value_g
     """
     base = nodes.select(F.col(node).alias("id"), F.col(parent).alias("parent"))
     linked = base.where(F.col("parent").isNotNull())
+    # a pointer is always some row's parent, so only parents are ever looked up
+    parents = linked.select(F.col("parent").alias("id")).distinct()
+    base = cut_lineage(base.join(parents, "id", "left_semi"))
     n_linked = linked.count()
     state = cut_lineage(
         linked.select("id", F.col("parent").alias("ptr"), F.lit(1).alias("depth"), F.lit(OPEN).alias("status"))

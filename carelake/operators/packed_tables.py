@@ -36,15 +36,15 @@ def pack_observations(obs: DataFrame) -> DataFrame:
 
     Copies sharing an ``obs_id`` count once, rows without an encounter or without a value are
     skipped. Tokens are ordered by concept, observation id and token text and joined by `` ## ``.
-    The grouping key is the encounter; each group's size is the encounter's own form, which is
-    also the size of the output row, and partial aggregation dedupes copies map-side.
+    Copies are identical, so they give identical ``(concept, obs_id, token)`` entries and a set
+    per encounter removes them; ``collect_set`` drops them map-side, so the job shuffles once,
+    on the encounter. Each group is one encounter's form, which is also the output row.
     """
     value = render_value()
     toks = (
         obs.where(F.col("encounter_id").isNotNull())
         .select("obs_id", "encounter_id", "concept_id", value.alias("value"))
         .where(F.col("value").isNotNull())
-        .dropDuplicates(["obs_id"])
         .select(
             "encounter_id",
             F.struct(
@@ -58,7 +58,7 @@ def pack_observations(obs: DataFrame) -> DataFrame:
         )
     )
     return toks.groupBy("encounter_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list("t")), lambda t: t["token"]), packed.SEP).alias("obs")
+        F.array_join(F.transform(F.array_sort(F.collect_set("t")), lambda t: t["token"]), packed.SEP).alias("obs")
     )
 
 

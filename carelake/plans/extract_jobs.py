@@ -8,7 +8,9 @@ key, combined map-side) or counts distinct ``obs_id`` inside its own grouping.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +56,24 @@ def lung_cancer_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_observation_extract(spark: SparkSession, base_dir: str, default_mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
     """Extract observations entered after the stored high-water mark, then advance it.
 
-    The mark is stored next to the extract table and advanced only after the append has
-    committed, so a failed run is simply repeated from the old mark.
+    Each run appends its rows to the extract table as its own ``load_id`` partition, written
+    once; the new mark is the greatest entry time in that partition and is stored only after
+    the append has committed, so a failed run is simply repeated from the old mark.
     """
     root = run_dir(spark, "incremental_observation_extract")
+    return incremental_extract(spark, table(spark, base_dir, "obs"), table(spark, base_dir, "encounters"), root, default_mark)
+
+
+def incremental_extract(spark: SparkSession, obs: DataFrame, encounters: DataFrame, root: str, default_mark: dt.datetime) -> DataFrame:
+    """One incremental run against the extract table and mark kept under ``root``."""
     mark = HighWaterMark(f"{root}/_mark")
     w = mark.read(spark, default_mark)
-    obs = table(spark, base_dir, "obs").where(F.col("date_created") > F.lit(w))
-    extract = obs_ops.observation_extract(obs, table(spark, base_dir, "encounters"), extra=("date_created",))
+    new = obs.where(F.col("date_created") > F.lit(w))
+    extract = obs_ops.observation_extract(new, encounters, extra=("date_created",))
+    load_id = uuid.uuid4().hex
     target = f"{root}/extract"
-    staged = sinks.write_parquet(extract, f"{root}/batch")  # the batch, fixed before the mark moves
-    batch = sinks.read_parquet_like(spark, staged, extract)
-    sinks.write_parquet(batch, target, mode="append")
+    sinks.write_parquet(extract.withColumn("load_id", F.lit(load_id)), target, mode="append", partition_by=["load_id"])
+    batch = sinks.read_partition(spark, f"{target}/load_id={load_id}", extract)
     new_mark = batch.agg(F.max("date_created")).first()[0]
     if new_mark is not None:
         mark.write(spark, new_mark)
@@ -111,11 +119,12 @@ def observation_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(~F.coalesce(req_present, F.lit(False)), F.lit("missing_value"))
         .when(F.coalesce(extra, F.lit(False)), F.lit("extra_value"))
     )
-    labelled = checked.withColumn("problem", problem)
+    labelled = checked.withColumn("problem", problem).persist(StorageLevel.MEMORY_AND_DISK)  # feeds two tables
     root = run_dir(spark, "observation_validation")
     sinks.write_parquet(labelled.where(F.col("problem").isNull()).drop("problem", "datatype"), f"{root}/clean")
     failures = labelled.where(F.col("problem").isNotNull()).select("obs_id", "concept_id", "datatype", "problem")
     sinks.write_parquet(failures, f"{root}/quarantine")
+    labelled.unpersist()
     return sinks.read_parquet_like(spark, f"{root}/quarantine", failures)
 
 

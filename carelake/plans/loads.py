@@ -7,6 +7,8 @@ on ``encounter_id``), so a rerun, or a retry after a failure, appends nothing ne
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,6 @@ from carelake.operators import observations as obs_ops
 from carelake.operators import packed_tables
 from carelake.operators.codebook import ReportDefinition
 from carelake.sources import sinks
-from carelake.workspace import cut_lineage
 
 
 def append_report(report: DataFrame, target: str) -> str:
@@ -42,8 +43,9 @@ def incremental_report_load(
 
     Keys already loaded are those in ``loaded_keys`` (e.g. a key table kept by an earlier
     system) plus those in the report table at ``target``. Each new encounter is loaded in its
-    latest version. The new rows are checkpointed to shared storage before the append, so the
-    write never reads the table it is writing.
+    latest version. A run appends its rows once, as its own ``load_id`` partition; the keys it
+    compares against were listed before the write started, so the new files are never read by
+    the same job.
     """
     latest = obs_ops.cohort_by_encounter_type(packed_tables.latest_versions(flat), types)
     known = [k.select("encounter_id") for k in (loaded_keys, _existing_keys(spark, target)) if k is not None]
@@ -51,6 +53,6 @@ def incremental_report_load(
     for k in known:
         new = new.join(k.where(F.col("encounter_id").isNotNull()).distinct(), "encounter_id", "left_anti")
     report = packed_tables.oncology_report(new, definition)
-    staged = cut_lineage(report)
-    append_report(staged, target)
-    return staged
+    load_id = uuid.uuid4().hex
+    sinks.write_parquet(report.withColumn("load_id", F.lit(load_id)), target, mode="append", partition_by=["load_id"])
+    return sinks.read_partition(spark, f"{target}/load_id={load_id}", report)

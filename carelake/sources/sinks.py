@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
@@ -25,6 +26,19 @@ def read_parquet_like(spark: SparkSession, path: str, like: DataFrame) -> DataFr
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def read_partition(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read one partition folder written by an append; empty when the append wrote no rows.
+
+    A partitioned append that has no rows creates no partition folder.
+    """
+    try:
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], like.schema)
+
+
 def arrays_as_json(df: DataFrame) -> DataFrame:
     """Render array and struct columns as JSON text, for sinks that store no arrays."""
     cols = []

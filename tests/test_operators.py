@@ -191,3 +191,15 @@ def test_filters_reach_the_scans(spark):
     assert text.count("PushedFilters: [In(encounter_id, [42,43])") == 2
     types = extract_jobs.type_cohort_extract(spark, base)
     assert "In(encounter_type, [38,39])" in _formatted(types)
+
+
+def test_incremental_extract_advances_its_mark(spark):
+    base = data_dir("sf0.001")
+    obs, enc = read_table(spark, base, "obs"), read_table(spark, base, "encounters")
+    root = run_dir(spark, "test_incremental_extract")
+    start = datetime(2024, 7, 1)
+    first = extract_jobs.incremental_extract(spark, obs, enc, root, start)
+    assert first.count() == obs.where(F.col("date_created") > F.lit(start)).count() > 0
+    again = extract_jobs.incremental_extract(spark, obs, enc, root, start)
+    assert again.count() == 0
+    assert spark.read.parquet(f"{root}/extract").count() == first.count()
