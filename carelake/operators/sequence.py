@@ -24,6 +24,22 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
+def _plain_scan(df, keys, order_cols, scan_order, lag_cols, sum_cols, fill_cols, number) -> DataFrame:
+    """The same columns from one ordinary window per key (used for rows with a NULL key)."""
+    w = Window.partitionBy(*keys).orderBy(*scan_order)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df
+    if number:
+        out = out.withColumn(number, F.row_number().over(w).cast("int"))
+    for c in lag_cols:
+        out = out.withColumn(f"prev_{c}", F.lag(F.col(c)).over(w))
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.coalesce(F.sum(F.col(c)).over(run), F.lit(0)))
+    for c in fill_cols:
+        out = out.withColumn(f"last_{c}", F.last(F.col(c), ignorenulls=True).over(run))
+    return out
+
+
 def sequence_scan(
     df: DataFrame,
     key: str | Sequence[str],
@@ -48,9 +64,15 @@ def sequence_scan(
     """
     keys = [key] if isinstance(key, str) else list(key)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ordered = df.withColumn(_B, bucket)
-    part = keys + [_B]
     scan_order = [o.desc() for o in order_cols] if descending else order_cols
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    # rows without a key form one ordinary window, as NULL does in PARTITION BY; Parquet
+    # statistics skip that branch's reads when the key has no NULLs
+    plain = _plain_scan(df.where(~has_key), keys, order_cols, scan_order, lag_cols, sum_cols, fill_cols, number)
+    ordered = df.where(has_key).withColumn(_B, F.coalesce(bucket, F.lit(-(2**31))))  # NULL times sort first
+    part = keys + [_B]
     w_in = Window.partitionBy(*part).orderBy(*scan_order)
     w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -62,15 +84,14 @@ def sequence_scan(
     for c in fill_cols:
         inner = inner.withColumn(f"_fill_{c}", F.last(F.col(c), ignorenulls=True).over(w_run))
 
-    order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
-    last_by = F.min_by if descending else F.max_by  # the last row of a bucket in scan order
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [last_by(F.col(c), order_struct).alias(f"_blast_{c}") for c in lag_cols]
-    aggs += [F.sum(F.col(c)).alias(f"_btot_{c}") for c in sum_cols]
-    aggs += [
-        last_by(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_bfill_{c}") for c in fill_cols
-    ]
-    summary = ordered.groupBy(*part).agg(*aggs)
+    # The summary reads the window's outputs (row number, running values), so it shares the
+    # window's shuffle and sort instead of shuffling the input again; "last in the bucket" is the
+    # row with the greatest row number.
+    aggs = [F.max("_rn").alias("_n")]
+    aggs += [F.max_by(F.col(c), F.col("_rn")).alias(f"_blast_{c}") for c in lag_cols]
+    aggs += [F.max_by(F.col(f"_sum_{c}"), F.col("_rn")).alias(f"_btot_{c}") for c in sum_cols]
+    aggs += [F.max_by(F.col(f"_fill_{c}"), F.col("_rn")).alias(f"_bfill_{c}") for c in fill_cols]
+    summary = inner.groupBy(*part).agg(*aggs)
     w_b = Window.partitionBy(*keys).orderBy(F.col(_B).desc() if descending else F.col(_B))
     w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
@@ -80,7 +101,7 @@ def sequence_scan(
         *[F.coalesce(F.sum(f"_btot_{c}").over(w_before), F.lit(0)).alias(f"_csum_{c}") for c in sum_cols],
         *[F.last(f"_bfill_{c}", ignorenulls=True).over(w_before).alias(f"_cfill_{c}") for c in fill_cols],
     )
-    out = inner.join(carried, part, "left")
+    out = inner.join(carried, part, "inner")
     if number:
         out = out.withColumn(number, (F.col("_offset") + F.col("_rn")).cast("int"))
     for c in lag_cols:
@@ -90,7 +111,8 @@ def sequence_scan(
     for c in fill_cols:
         out = out.withColumn(f"last_{c}", F.coalesce(F.col(f"_fill_{c}"), F.col(f"_cfill_{c}")))
     helpers = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*helpers)
+    keyed = out.drop(*helpers)
+    return keyed.unionByName(plain.select(*keyed.columns))
 
 
 def day_bucket(ts: Column | str) -> Column:

@@ -100,20 +100,18 @@ def weight_as_of_encounter(spark: SparkSession, base_dir: str) -> DataFrame:
     enc = table(spark, base_dir, "encounters").select(
         "encounter_id", F.col("patient_id").alias("pid"), F.col("encounter_datetime").alias("t"),
         F.lit(1).alias("kind"), F.lit(None).cast("struct<obs_id:bigint,kg:double,at:timestamp_ntz>").alias("w"),
-        F.col("patient_id"),
     )
     weights = _weights(spark, base_dir, drop_nan=False).select(
         F.lit(None).cast("bigint").alias("encounter_id"), F.col("person_id").alias("pid"), F.col("obs_datetime").alias("t"),
         F.lit(0).alias("kind"),
         F.struct(F.col("obs_id"), F.col("value_numeric").alias("kg"), F.col("obs_datetime").alias("at")).alias("w"),
-        F.lit(None).cast("bigint").alias("patient_id"),
     )
     both = enc.unionByName(weights).where(F.col("pid").isNotNull())
     order = ["t", "kind", F.coalesce(F.col("w.obs_id"), F.col("encounter_id"))]
     scanned = sequence_scan(both, "pid", order, day_bucket("t"), fill_cols=["w"])
     matched = scanned.where(F.col("kind") == 1).select(
         "encounter_id",
-        "patient_id",
+        F.col("pid").alias("patient_id"),
         F.col("last_w.obs_id").alias("weight_obs_id"),
         F.col("last_w.kg").alias("weight_kg"),
         F.col("last_w.at").alias("weight_datetime"),

@@ -203,3 +203,15 @@ def test_incremental_extract_advances_its_mark(spark):
     again = extract_jobs.incremental_extract(spark, obs, enc, root, start)
     assert again.count() == 0
     assert spark.read.parquet(f"{root}/extract").count() == first.count()
+
+
+def test_sequence_scan_null_keys_form_their_own_sequence(spark):
+    df = _events(spark, seed=7).withColumn("k", F.when(F.col("id") % 9 == 0, None).otherwise(F.col("k")))
+    got = sequence_scan(df, "k", ["t", "id"], day_bucket("t"), lag_cols=["id"], sum_cols=["v"], number="n")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select(
+        "id", F.row_number().over(w).alias("n"), F.lag("id").over(w).alias("prev_id"),
+        F.coalesce(F.sum("v").over(run), F.lit(0)).alias("cum_v"),
+    )
+    assert sorted(got.select("id", "n", "prev_id", "cum_v").collect()) == sorted(want.collect())
