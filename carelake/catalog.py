@@ -86,6 +86,7 @@ JOBS: dict[str, Job] = {
     "stream_obs_daily_counts": stream_jobs.stream_obs_daily_counts,
     "stream_dedupe_observations": stream_jobs.stream_dedupe_observations,
     "stream_observation_extract": stream_jobs.stream_observation_extract,
+    "stream_oncology_report": stream_jobs.stream_oncology_report,
     # models
     "missed_visit_risk_model": model_jobs.missed_visit_risk_model,
     "numeric_value_anomaly_model": model_jobs.numeric_value_anomaly_model,

@@ -8,15 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.operators import observations as obs_ops
+from carelake.operators import packed_tables
+from carelake.operators.codebook import ReportDefinition
 from carelake.sources.tables import read_table, table_glob
 from carelake.streaming import obs_streams
+from carelake.streaming.report_stream import report_rows, stream_report_load
 from carelake.streaming.obs_streams import StreamPaths
 from carelake.workspace import run_dir
 
 
-def _paths(spark: SparkSession, base_dir: str, job: str) -> StreamPaths:
+def _paths(spark: SparkSession, base_dir: str, job: str, table: str = "obs") -> StreamPaths:
     root = run_dir(spark, job)
-    return StreamPaths(source=table_glob(base_dir, "obs"), output=f"{root}/output", checkpoint=f"{root}/_checkpoint")
+    return StreamPaths(source=table_glob(base_dir, table), output=f"{root}/output", checkpoint=f"{root}/_checkpoint")
 
 
 def stream_obs_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,3 +42,14 @@ def stream_observation_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = _paths(spark, base_dir, "stream_observation_extract")
     obs_streams.stream_extract(spark, paths, read_table(spark, base_dir, "encounters"))
     return obs_streams.extract_rows(spark, paths.output)
+
+
+def stream_oncology_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The oncology report loaded by a checkpointed stream over the packed-encounter files."""
+    definition = ReportDefinition.from_codebook(read_table(spark, base_dir, "codebook"))
+    paths = _paths(spark, base_dir, "stream_oncology_report", table="flat_obs")
+    stream_report_load(spark, paths, definition)
+    like = packed_tables.oncology_report(
+        obs_ops.cohort_by_encounter_type(read_table(spark, base_dir, "flat_obs", spread=False)), definition
+    )
+    return report_rows(spark, paths.output, like)

@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import observations as obs_ops
+from carelake.operators import packed_tables
+from carelake.operators.codebook import ReportDefinition
 from carelake.sources.tables import OBS_COLUMNS, read_table
 from carelake.streaming import obs_streams
 from carelake.streaming.obs_streams import StreamPaths
+from carelake.streaming.report_stream import report_rows, stream_report_load
 from carelake.workspace import run_dir
 from conftest import data_dir
 
@@ -66,3 +69,21 @@ def test_stream_extract_restart(spark, feed):
     want = obs_ops.observation_extract(arrived, enc)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_report_load_equals_batch(spark):
+    base = data_dir("sf0.001")
+    flat = read_table(spark, base, "flat_obs", spread=False)
+    definition = ReportDefinition.from_codebook(read_table(spark, base, "codebook"))
+    root = run_dir(spark, "test_stream_report")
+    paths = StreamPaths(source=f"{root}/feed", output=f"{root}/out", checkpoint=f"{root}/ck")
+    first, rest = flat.randomSplit([0.5, 0.5], seed=5)
+    first.write.parquet(paths.source, mode="append")
+    stream_report_load(spark, paths, definition)
+    rest.write.parquet(paths.source, mode="append")
+    stream_report_load(spark, paths, definition)
+    stream_report_load(spark, paths, definition)
+    want = packed_tables.oncology_report(obs_ops.cohort_by_encounter_type(flat), definition)
+    got = report_rows(spark, paths.output, want)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
