@@ -139,3 +139,51 @@ def codes_from_observations(obs: DataFrame, definition: ReportDefinition, prefix
     return matched.groupBy("encounter_id").agg(
         *[F.min(F.when(F.col("column_pos") == c.pos, F.col("code"))).alias(f"{prefix}{c.pos}") for c in coded]
     )
+
+
+def codes_long(df: DataFrame, definition: ReportDefinition, obs: str = "obs", key: str = "encounter_id") -> DataFrame:
+    """``(key, column_pos, code)`` for every non-NULL coded cell of the decoded packed strings."""
+    cells = F.filter(
+        F.array(*[F.struct(F.lit(c.pos).alias("column_pos"), c.expr(obs).alias("code")) for c in definition.coded_columns]),
+        lambda s: s["code"].isNotNull(),
+    )
+    return df.select(key, F.inline(cells))
+
+
+def observation_codes_long(obs: DataFrame, definition: ReportDefinition) -> DataFrame:
+    """``(encounter_id, column_pos, code)``: each column's smallest code among an encounter's
+    coded observations that match one of its rules (broadcast rule list, then one small
+    aggregate keyed by encounter and column; copies cannot change a minimum)."""
+    spark = obs.sparkSession
+    rules = spark.createDataFrame(
+        [(c.concept, ans, c.pos, code) for c in definition.coded_columns for code, ans in c.rules if ans is not None],
+        "concept_id int, value_coded int, column_pos int, code int",
+    )
+    matched = obs.where(F.col("encounter_id").isNotNull() & F.col("value_coded").isNotNull()).select(
+        "encounter_id", "concept_id", "value_coded"
+    ).join(F.broadcast(rules), ["concept_id", "value_coded"])
+    return matched.groupBy("encounter_id", "column_pos").agg(F.min("code").alias("code"))
+
+
+def sparse_agreement(a_long: DataFrame, b_long: DataFrame, compared: DataFrame, definition: ReportDefinition) -> DataFrame:
+    """Per coded column: compared keys, equal codes (NULL-safe) and differing codes.
+
+    Both sides hold only non-NULL cells, so a cell missing on both sides is two NULLs, which
+    agree; a full outer join finds every differing cell and ``n_equal`` is the remainder.
+    """
+    spark = compared.sparkSession
+    a = a_long.join(compared, "encounter_id", "left_semi").withColumnRenamed("code", "a_code")
+    b = b_long.join(compared, "encounter_id", "left_semi").withColumnRenamed("code", "b_code")
+    cells = a.join(b, ["encounter_id", "column_pos"], "full_outer")
+    differ = cells.where(~F.col("a_code").eqNullSafe(F.col("b_code"))).groupBy("column_pos").agg(
+        F.count(F.lit(1)).alias("n_differ")
+    )
+    n = compared.agg(F.count(F.lit(1))).scalar()
+    cols = spark.createDataFrame([(c.pos, c.name) for c in definition.coded_columns], "column_pos int, report_column string")
+    out = cols.join(differ, "column_pos", "left").withColumn("n_differ", F.coalesce("n_differ", F.lit(0)))
+    return out.select(
+        "report_column",
+        n.cast("bigint").alias("n_compared"),
+        (n - F.col("n_differ")).cast("bigint").alias("n_equal"),
+        F.col("n_differ").cast("bigint").alias("n_differ"),
+    )

@@ -44,7 +44,7 @@ UNIT_RATIO = (50.0, 200.0)  # a value this many times the patient's usual one lo
 MAD_TO_SIGMA = 1.4826  # median absolute deviation to standard deviation, normal data
 MIN_PATIENT_VALUES = 3  # values a patient needs before their own median is trusted
 QUANTILE_ACCURACY = 10_000
-HASH_FEATURES = 1 << 14
+HASH_FEATURES = 1 << 12
 SEED = 7
 RISK_COLUMNS = ("cur_visit_type", "ecog_performance", "patient_on_chemo", "treatment_plan", "cancer_stage")
 WORD_PATTERN = r"[^\p{L}]+"  # free text is split on anything that is not a letter
@@ -251,7 +251,7 @@ def _imputation_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
-            LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=40, regParam=0.05),
+            LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=25, regParam=0.05),
         ]
     )
 
@@ -268,7 +268,7 @@ class ImputationModel:
 
 
 def fit_cancer_type_model(examples: DataFrame, test_share: float = 0.2) -> ImputationModel:
-    """Fit on encounters with a cancer type; report accuracy on a random held-out share.
+    """Fit on a random share of encounters with a cancer type; report accuracy on the rest.
 
     Codes are indexed to contiguous class numbers first (the classifier needs 0..k-1), and
     predictions are mapped back through the same index.
@@ -278,11 +278,11 @@ def fit_cancer_type_model(examples: DataFrame, test_share: float = 0.2) -> Imput
     labels = [int(x) for x in indexer.labels]
     indexed = indexer.transform(labelled)
     train, test = indexed.randomSplit([1 - test_share, test_share], seed=SEED)
+    model = _imputation_pipeline().fit(train)
     acc = None
     if not test.isEmpty():
-        probe = _imputation_pipeline().fit(train)
-        acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(probe.transform(test))
-    return ImputationModel(_imputation_pipeline().fit(indexed), labels, acc)
+        acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(model.transform(test))
+    return ImputationModel(model, labels, acc)
 
 
 def cancer_type_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:

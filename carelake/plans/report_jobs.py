@@ -142,14 +142,23 @@ def _report_from_observations(spark: SparkSession, base_dir: str, definition: Re
 
 
 def report_vs_observations_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per coded column: how often the packed extract and the observation table agree."""
+    """Per coded column: how often the packed extract and the observation table agree.
+
+    Compared are encounters present in both: the latest packed version of an oncology encounter
+    and an oncology encounter with observations. Only non-NULL codes travel through the joins.
+    """
     definition = report_definition(spark, base_dir)
-    latest = packed_tables.latest_versions(table(spark, base_dir, "flat_obs"))
-    a = obs_ops.cohort_by_encounter_type(latest, ONCOLOGY_TYPES).select(
-        "encounter_id", *report_stats.decoded_codes(latest, "obs", definition.coded_columns, prefix="_a")
+    latest = obs_ops.cohort_by_encounter_type(packed_tables.latest_versions(table(spark, base_dir, "flat_obs")), ONCOLOGY_TYPES)
+    obs = table(spark, base_dir, "obs")
+    b_keys = (
+        obs_ops.cohort_by_encounter_type(table(spark, base_dir, "encounters"), ONCOLOGY_TYPES)
+        .select("encounter_id")
+        .join(obs.select("encounter_id").where(F.col("encounter_id").isNotNull()), "encounter_id", "left_semi")
     )
-    b = _report_from_observations(spark, base_dir, definition, prefix="_b").drop("patient_id", "encounter_type", "location_id")
-    return report_stats.agreement(a.join(b, "encounter_id"), definition, "_a", "_b")
+    compared = latest.select("encounter_id").join(b_keys, "encounter_id", "left_semi")
+    a_long = report_stats.codes_long(latest, definition)
+    b_long = report_stats.observation_codes_long(obs, definition)
+    return report_stats.sparse_agreement(a_long, b_long, compared, definition)
 
 
 def monthly_cancer_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
