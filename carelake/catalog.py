@@ -9,7 +9,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import activity_jobs, extract_jobs, model_jobs, orders_jobs, packed_jobs, report_jobs, timeline_jobs
+from carelake.plans import (
+    activity_jobs,
+    extract_jobs,
+    model_jobs,
+    orders_jobs,
+    packed_jobs,
+    report_jobs,
+    step_jobs,
+    timeline_jobs,
+)
 from carelake.streaming import stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -82,6 +91,15 @@ JOBS: dict[str, Job] = {
     "chemo_drug_orders": orders_jobs.chemo_drug_orders,
     "drug_dose_summary": orders_jobs.drug_dose_summary,
     "obs_group_roots": orders_jobs.obs_group_roots,
+    # steps of the original computations
+    "cohort_by_encounter_type": step_jobs.cohort_by_encounter_type,
+    "cohort_by_encounter_id": step_jobs.cohort_by_encounter_id,
+    "obs_encounter_join": step_jobs.obs_encounter_join,
+    "obs_projection": step_jobs.obs_projection,
+    "drop_packed": step_jobs.drop_packed,
+    "view_sql": step_jobs.view_sql,
+    "sql_functions": step_jobs.sql_functions,
+    "report_batch_load": step_jobs.report_batch_load,
     # streams
     "stream_obs_daily_counts": stream_jobs.stream_obs_daily_counts,
     "stream_dedupe_observations": stream_jobs.stream_dedupe_observations,

@@ -209,3 +209,11 @@ def test_random_rows_match_substring_rule(spark, definition):
     for s, g in zip(strings, got):
         hits = [code for code, a in col.rules if f"!!{col.concept}={a}!!" in s]
         assert g == (min(hits) if hits else None)
+
+
+def test_drop_packed_step_has_105_columns(spark):
+    from carelake.plans import step_jobs
+
+    df = step_jobs.drop_packed(spark, data_dir("sf0.001"))
+    assert len(df.columns) == 105 and "obs" not in df.columns
+    assert df.count() == read_table(spark, data_dir("sf0.001"), "flat_obs").where("encounter_type IN (38, 39)").count()
