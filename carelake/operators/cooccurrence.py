@@ -21,22 +21,47 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CHUNK = 65536  # rows per product; counts stay exact in float32 (below 2**24)
+_CHUNK = 8192  # rows (so at most as many baskets) per product; counts stay exact in float32
+_ITEM_BLOCK = 2048  # items per dense block, so a block holds at most 8192 x 2048 floats (64 MiB)
+
+
+def _dense(basket_codes: np.ndarray, item_codes: np.ndarray, n_baskets: int, lo: int, hi: int) -> np.ndarray:
+    """0/1 matrix of the chunk's baskets against items ``lo..hi-1`` (local codes)."""
+    keep = (item_codes >= lo) & (item_codes < hi)
+    block = np.zeros((n_baskets, hi - lo), dtype=np.float32)
+    block[basket_codes[keep], item_codes[keep] - lo] = 1.0
+    return block
 
 
 def _chunk_cells(basket: np.ndarray, item: np.ndarray) -> pd.DataFrame | None:
-    """Upper-triangle non-zero cells of ``Xᵀ X`` for one chunk of whole baskets."""
+    """Upper-triangle non-zero cells of ``Xᵀ X`` for one chunk of whole baskets.
+
+    The product is taken block by block over the chunk's item vocabulary, so memory stays
+    bounded however many distinct items the chunk holds.
+    """
     item_codes, items = pd.factorize(item, sort=True)
     basket_codes, _ = pd.factorize(basket)
-    block = np.zeros((int(basket_codes.max()) + 1, len(items)), dtype=np.float32)
-    block[basket_codes, item_codes] = 1.0
-    gram = (block.T @ block).astype(np.int64)
-    a_idx, b_idx = np.nonzero(np.triu(gram, k=1))
-    if not len(a_idx):
-        return None
-    return pd.DataFrame(
-        {"item_a": items[a_idx].astype(np.int64), "item_b": items[b_idx].astype(np.int64), "n": gram[a_idx, b_idx]}
-    )
+    n_baskets, k = int(basket_codes.max()) + 1, len(items)
+    frames = []
+    for lo_i in range(0, k, _ITEM_BLOCK):
+        hi_i = min(k, lo_i + _ITEM_BLOCK)
+        xi = _dense(basket_codes, item_codes, n_baskets, lo_i, hi_i)
+        for lo_j in range(lo_i, k, _ITEM_BLOCK):
+            hi_j = min(k, lo_j + _ITEM_BLOCK)
+            xj = xi if lo_j == lo_i else _dense(basket_codes, item_codes, n_baskets, lo_j, hi_j)
+            gram = (xi.T @ xj).astype(np.int64)
+            a_idx, b_idx = np.nonzero(np.triu(gram, k=1) if lo_j == lo_i else gram)
+            if len(a_idx):
+                frames.append(
+                    pd.DataFrame(
+                        {
+                            "item_a": items[a_idx + lo_i].astype(np.int64),
+                            "item_b": items[b_idx + lo_j].astype(np.int64),
+                            "n": gram[a_idx, b_idx],
+                        }
+                    )
+                )
+    return pd.concat(frames, ignore_index=True) if frames else None
 
 
 def _gram_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

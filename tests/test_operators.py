@@ -215,3 +215,28 @@ def test_sequence_scan_null_keys_form_their_own_sequence(spark):
         F.coalesce(F.sum("v").over(run), F.lit(0)).alias("cum_v"),
     )
     assert sorted(got.select("id", "n", "prev_id", "cum_v").collect()) == sorted(want.collect())
+
+
+def test_pair_counts_across_item_blocks(monkeypatch):
+    """The per-chunk product gives the same cells when split into many item blocks."""
+    import numpy as np
+
+    from carelake.operators import cooccurrence
+
+    monkeypatch.setattr(cooccurrence, "_ITEM_BLOCK", 3)
+    rnd = random.Random(8)
+    rows = sorted({(rnd.randint(1, 30), rnd.randint(100, 111)) for _ in range(400)})
+    basket = np.array([b for b, _ in rows], dtype=np.int64)
+    item = np.array([i for _, i in rows], dtype=np.int64)
+    out = cooccurrence._chunk_cells(basket, item)
+    got = {(int(a), int(b)): int(n) for a, b, n in out.itertuples(index=False)}
+    baskets = {}
+    for b, i in rows:
+        baskets.setdefault(b, set()).add(i)
+    want = {}
+    for items in baskets.values():
+        for a in items:
+            for c in items:
+                if a < c:
+                    want[(a, c)] = want.get((a, c), 0) + 1
+    assert got == want
