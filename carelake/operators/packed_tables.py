@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from carelake.functions import packed
 from carelake.operators.codebook import ReportDefinition
-from carelake.sources.tables import FLAT_OBS_COLUMNS
 
 REPORT_KEYS = ("person_id", "encounter_id", "encounter_type", "location_id")
 
 
-def render_value(obs: DataFrame | None = None):
+def render_value():
     """One observation's value as packed text: coded id, date, 4-decimal number, or text.
 
     Adding ``0.0`` turns a negative zero into zero so it prints as ``0.0000``.
@@ -116,7 +115,3 @@ def split_well_formed(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     malformed = flat.where(F.col("obs").isNotNull() & ~ok)
     loadable = flat.where(F.col("obs").isNull() | ok)
     return loadable, malformed
-
-
-def flat_obs_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FLAT_OBS_COLUMNS)

@@ -32,10 +32,6 @@ def code_column_name(c: ReportColumn) -> str:
     return f"_c{c.pos}"
 
 
-def decoded_codes(df: DataFrame, obs: Column | str, columns: Sequence[ReportColumn], prefix: str = "_c") -> list[Column]:
-    return [c.expr(obs).alias(f"{prefix}{c.pos}") for c in columns]
-
-
 def rule_hits(cohort: DataFrame, definition: ReportDefinition) -> DataFrame:
     """Per coded rule: how many rows it decided (0 when never).
 
@@ -100,25 +96,6 @@ def code_changes(pairs: DataFrame, definition: ReportDefinition, first: str = "f
     return pairs.select("encounter_id", F.inline(diffs))
 
 
-def agreement(joined: DataFrame, definition: ReportDefinition, left_prefix: str, right_prefix: str) -> DataFrame:
-    """Per coded column: compared rows, equal codes (NULL-safe) and differing codes."""
-    coded = definition.coded_columns
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in coded:
-        eq = F.col(f"{left_prefix}{c.pos}").eqNullSafe(F.col(f"{right_prefix}{c.pos}"))
-        aggs.append(F.sum(F.when(eq, 1).otherwise(0)).alias(f"_eq{c.pos}"))
-    one = joined.agg(*aggs)
-    out = per_column_rows(
-        one, [({"report_column": c.name}, {"n_compared": "_n", "n_equal": f"_eq{c.pos}"}) for c in coded]
-    )
-    return out.select(
-        "report_column",
-        F.col("n_compared").cast("bigint"),
-        F.coalesce(F.col("n_equal"), F.lit(0)).cast("bigint").alias("n_equal"),
-        (F.col("n_compared") - F.coalesce(F.col("n_equal"), F.lit(0))).cast("bigint").alias("n_differ"),
-    )
-
-
 def codes_from_observations(obs: DataFrame, definition: ReportDefinition, prefix: str = "_b") -> DataFrame:
     """Per encounter: each coded column's smallest code among its coded observations.
 
