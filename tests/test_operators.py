@@ -240,3 +240,51 @@ def test_pair_counts_across_item_blocks(monkeypatch):
                 if a < c:
                     want[(a, c)] = want.get((a, c), 0) + 1
     assert got == want
+
+
+FLAT_SCHEMA = "encounter_id long, person_id long, encounter_type int, location_id int, encounter_datetime timestamp_ntz, date_created timestamp_ntz, obs string"
+
+
+def _flat_rows():
+    t = datetime(2021, 5, 1)
+    return [
+        (1, 10, 38, 1, t, t, "!!1834=1068!!"),
+        (1, 10, 38, 1, t, t, "!!1834=1068!!"),  # exact copy, kept
+        (2, 11, None, 1, t, t, "!!1834=7850!!"),  # no form type: dropped
+        (3, 12, 39, 2, t, t, None),
+        (4, 13, 42, 2, t, t, "!!1834=1246!!"),
+    ]
+
+
+def test_cohort_keys_and_report_on_odd_rows(spark):
+    definition = report_definition(spark, data_dir("sf0.001"))
+    flat = spark.createDataFrame(_flat_rows(), FLAT_SCHEMA)
+    cohort = obs_ops.cohort_by_encounter_type(flat)
+    assert sorted(tuple(r) for r in obs_ops.cohort_keys(cohort).collect()) == [(10, 1), (10, 1), (12, 3)]
+    report = packed_tables.oncology_report(cohort, definition).select("encounter_id", "cur_visit_type", "other_cancer").collect()
+    assert sorted(tuple(r) for r in report) == [(1, 1, None), (1, 1, None), (3, None, None)]
+    empty = packed_tables.oncology_report(spark.createDataFrame([], FLAT_SCHEMA), definition)
+    assert empty.count() == 0 and len(empty.columns) == 105
+
+
+def test_incremental_report_load_with_overlapping_batches(spark):
+    definition = report_definition(spark, data_dir("sf0.001"))
+    rows = _flat_rows()
+    later = datetime(2021, 6, 1)
+    batch_1 = spark.createDataFrame(rows[:2] + rows[3:4], FLAT_SCHEMA)
+    batch_2 = spark.createDataFrame(rows[1:] + [(5, 14, 39, 3, later, later, "!!1834=2345!!")], FLAT_SCHEMA)
+    target = f"{run_dir(spark, 'test_overlap')}/report"
+    a = loads.incremental_report_load(spark, batch_1, definition, target)
+    b = loads.incremental_report_load(spark, batch_2, definition, target)
+    assert sorted(r.encounter_id for r in a.collect()) == [1, 3]
+    assert sorted(r.encounter_id for r in b.collect()) == [5]
+    assert sorted(r.encounter_id for r in spark.read.parquet(target).collect()) == [1, 3, 5]
+
+
+def test_sql_function_job_runs_twice(spark):
+    from carelake.plans import packed_jobs
+
+    base = data_dir("sf0.001")
+    first = packed_jobs.get_values_sql_function(spark, base).count()
+    second = packed_jobs.get_values_sql_function(spark, base).count()
+    assert first == second == read_table(spark, base, "flat_obs").count()
