@@ -91,7 +91,7 @@ JOBS: dict[str, Job] = {
     "chemo_drug_orders": orders_jobs.chemo_drug_orders,
     "drug_dose_summary": orders_jobs.drug_dose_summary,
     "obs_group_roots": orders_jobs.obs_group_roots,
-    # steps of the original computations
+    # single steps of the report and extract jobs
     "cohort_by_encounter_type": step_jobs.cohort_by_encounter_type,
     "cohort_by_encounter_id": step_jobs.cohort_by_encounter_id,
     "obs_encounter_join": step_jobs.obs_encounter_join,

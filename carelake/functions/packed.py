@@ -210,7 +210,7 @@ def decode_values(obs: Column | str, concept: int) -> Column:
 
 
 def legacy_extract_values(obs: Column | str, concept: int) -> Column:
-    """The historical extractor: a token counts only with ``## `` before and `` ##`` after it.
+    """The earlier report format's extractor: a token counts only with ``## `` around it.
 
     It misses the first and last token and every second one of an adjacent run, and ``(?d)``
     keeps ``.`` from crossing a newline. Kept for reproducing reports loaded that way.

@@ -102,7 +102,7 @@ def oncology_report(
     """Decode packed encounters into the wide report: one row out per row in.
 
     Columns: ``keys``, ``obs`` when ``keep_packed``, then the definition's columns in order. One
-    projection, no shuffle. ``legacy`` reproduces the historical extractor's lossy lists,
+    projection, no shuffle. ``legacy`` reproduces the earlier report format's lossy lists,
     rendered as ``[a, b]`` strings.
     """
     packed_col = [F.col("obs")] if keep_packed else []

@@ -22,7 +22,7 @@ from carelake.sources import sinks
 from carelake.sources.query_scan import query_scan
 from carelake.workspace import run_dir
 
-ORIGINAL_SCRIPT_IDS = (42, 43)  # the treatment script's literal encounter-id filter
+TREATMENT_EXTRACT_IDS = (42, 43)  # encounter ids kept by the general-oncology treatment extract
 DEFAULT_MARK = dt.datetime(2024, 7, 1)
 
 
@@ -37,7 +37,7 @@ def observation_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 def general_oncology_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The extract for encounter ids 42 and 43; the filter reaches both scans."""
     return obs_ops.extract_for_encounter_ids(
-        table(spark, base_dir, "obs"), table(spark, base_dir, "encounters"), ORIGINAL_SCRIPT_IDS
+        table(spark, base_dir, "obs"), table(spark, base_dir, "encounters"), TREATMENT_EXTRACT_IDS
     )
 
 
@@ -49,7 +49,7 @@ def type_cohort_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lung_cancer_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The unfiltered extract the lung-cancer script produces (it applies no lung filter)."""
+    """The unfiltered extract behind the lung-cancer treatment view (no diagnosis filter)."""
     return obs_ops.observation_extract(table(spark, base_dir, "obs"), table(spark, base_dir, "encounters"))
 
 

@@ -111,7 +111,7 @@ def _risk_pipeline() -> Pipeline:
     assembled = VectorAssembler(
         inputCols=["lead_days", "log_visits", "gap_days", "first_visit", "cat"], outputCol="features", handleInvalid="keep"
     )
-    lr = LogisticRegression(labelCol="missed", featuresCol="features", maxIter=30, regParam=0.01, standardization=True)
+    lr = LogisticRegression(labelCol="missed", featuresCol="features", maxIter=15, regParam=0.01, standardization=True)
     return Pipeline(stages=[hashed, assembled, lr])
 
 
@@ -251,7 +251,7 @@ def _imputation_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
-            LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=25, regParam=0.05),
+            LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=15, regParam=0.05),
         ]
     )
 

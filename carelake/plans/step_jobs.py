@@ -1,4 +1,4 @@
-"""The individual steps of the two original computations, each runnable on its own.
+"""The single steps of the report job and the observation extract, each runnable on its own.
 
 The encounter report is: read packed encounters, keep the oncology forms, decode, drop the raw
 string, append. The observation extract is: read observations and encounters, left-join on
@@ -16,7 +16,7 @@ from carelake.operators import observations as obs_ops
 from carelake.operators import packed_tables
 from carelake.plans import report_jobs
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
-from carelake.plans.extract_jobs import ORIGINAL_SCRIPT_IDS
+from carelake.plans.extract_jobs import TREATMENT_EXTRACT_IDS
 from carelake.sources.tables import ENCOUNTERS, OBS_COLUMNS
 
 
@@ -26,8 +26,8 @@ def cohort_by_encounter_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cohort_by_encounter_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched observations whose own ``encounter_id`` is 42 or 43 (the literal script filter)."""
-    return obs_ops.extract_for_encounter_ids(table(spark, base_dir, "obs"), table(spark, base_dir, "encounters"), ORIGINAL_SCRIPT_IDS)
+    """Enriched observations whose own ``encounter_id`` is 42 or 43 (the treatment extract's filter)."""
+    return obs_ops.extract_for_encounter_ids(table(spark, base_dir, "obs"), table(spark, base_dir, "encounters"), TREATMENT_EXTRACT_IDS)
 
 
 def obs_encounter_join(spark: SparkSession, base_dir: str) -> DataFrame:
