@@ -12,12 +12,14 @@ exactly-once, and state (seen observation ids, running counts) survives the rest
 * ``stream_extract``: enriches each arriving observation with its encounter (a stream-static
   left join), appending the 17-column extract.
 
-State of the de-duplication grows with the number of distinct ids; on a cluster use the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
+State of the de-duplication grows with the number of distinct ids, so the stateful jobs start
+their queries with the RocksDB state store, which keeps state on local disk and in the
+checkpoint rather than on the executor heap (unless the session already names a provider).
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,36 @@ def read_obs_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_PROVIDER_SUFFIX = "HDFSBackedStateStoreProvider"
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession):
+    """Start queries with the RocksDB state store when the session uses the in-heap default.
+
+    The provider is fixed in a query's checkpoint when it first starts, so the setting only has
+    to hold while the query starts; the session's own value is restored afterwards.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current and not current.endswith(_DEFAULT_PROVIDER_SUFFIX):
+        yield
+        return
+    changelog = spark.conf.get(CHANGELOG_CONF, None)
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    spark.conf.set(CHANGELOG_CONF, "true")  # commit a change log per batch, snapshot now and then
+    try:
+        yield
+    finally:
+        for key, old in ((STATE_PROVIDER_CONF, current), (CHANGELOG_CONF, changelog)):
+            if old:
+                spark.conf.set(key, old)
+            else:
+                spark.conf.unset(key)
+
+
 def _run(writer, available_now: bool, processing_time: str | None):
     if available_now:
         q = writer.trigger(availableNow=True).start()
@@ -61,7 +93,8 @@ def stream_dedupe(spark: SparkSession, paths: StreamPaths, available_now: bool =
         .option("path", paths.output)
         .option("checkpointLocation", paths.checkpoint)
     )
-    return _run(writer, available_now, processing_time)
+    with disk_backed_state(spark):
+        return _run(writer, available_now, processing_time)
 
 
 def stream_extract(
@@ -108,7 +141,8 @@ def stream_daily_counts(spark: SparkSession, paths: StreamPaths, available_now:
         )
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint)
-    return _run(writer, available_now, processing_time)
+    with disk_backed_state(spark):
+        return _run(writer, available_now, processing_time)
 
 
 def current_daily_counts(spark: SparkSession, output: str) -> DataFrame:
