@@ -146,16 +146,17 @@ def sparse_agreement(a_long: DataFrame, b_long: DataFrame, compared: DataFrame,
     """Per coded column: compared keys, equal codes (NULL-safe) and differing codes.
 
     Both sides hold only non-NULL cells, so a cell missing on both sides is two NULLs, which
-    agree; a full outer join finds every differing cell and ``n_equal`` is the remainder.
+    agree; a full outer join finds every differing cell and ``n_equal`` is the remainder. The
+    number of compared keys is counted once, as a plain number.
     """
     spark = compared.sparkSession
+    n = F.lit(compared.count())
     a = a_long.join(compared, "encounter_id", "left_semi").withColumnRenamed("code", "a_code")
     b = b_long.join(compared, "encounter_id", "left_semi").withColumnRenamed("code", "b_code")
     cells = a.join(b, ["encounter_id", "column_pos"], "full_outer")
     differ = cells.where(~F.col("a_code").eqNullSafe(F.col("b_code"))).groupBy("column_pos").agg(
         F.count(F.lit(1)).alias("n_differ")
     )
-    n = compared.agg(F.count(F.lit(1))).scalar()
     cols = spark.createDataFrame([(c.pos, c.name) for c in definition.coded_columns], "column_pos int, report_column string")
     out = cols.join(differ, "column_pos", "left").withColumn("n_differ", F.coalesce("n_differ", F.lit(0)))
     return out.select(

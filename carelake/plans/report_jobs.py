@@ -145,17 +145,22 @@ def report_vs_observations_reconciliation(spark: SparkSession, base_dir: str) ->
     """Per coded column: how often the packed extract and the observation table agree.
 
     Compared are encounters present in both: the latest packed version of an oncology encounter
-    and an oncology encounter with observations. Only non-NULL codes travel through the joins.
+    and an oncology encounter with observations. The compared keys come from narrow aggregates
+    (the latest version's form type, no packed text), so the full latest-version pick, which
+    carries the packed strings, runs once; only non-NULL codes travel through the joins.
     """
     definition = report_definition(spark, base_dir)
-    latest = obs_ops.cohort_by_encounter_type(packed_tables.latest_versions(table(spark, base_dir, "flat_obs")), ONCOLOGY_TYPES)
+    flat = table(spark, base_dir, "flat_obs")
     obs = table(spark, base_dir, "obs")
+    latest_type = flat.groupBy("encounter_id").agg(F.max_by("encounter_type", "date_created").alias("encounter_type"))
+    a_keys = obs_ops.cohort_by_encounter_type(latest_type, ONCOLOGY_TYPES).select("encounter_id")
     b_keys = (
         obs_ops.cohort_by_encounter_type(table(spark, base_dir, "encounters"), ONCOLOGY_TYPES)
         .select("encounter_id")
         .join(obs.select("encounter_id").where(F.col("encounter_id").isNotNull()), "encounter_id", "left_semi")
     )
-    compared = latest.select("encounter_id").join(b_keys, "encounter_id", "left_semi")
+    compared = a_keys.join(b_keys, "encounter_id", "left_semi")
+    latest = packed_tables.latest_versions(flat).join(compared, "encounter_id", "left_semi")
     a_long = report_stats.codes_long(latest, definition)
     b_long = report_stats.observation_codes_long(obs, definition)
     return report_stats.sparse_agreement(a_long, b_long, compared, definition)
