@@ -20,26 +20,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _B = "_bucket"
 
 
-def _plain_scan(df, keys, order_cols, scan_order, lag_cols, sum_cols, fill_cols, number) -> DataFrame:
-    """The same columns from one ordinary window per key (used for rows with a NULL key)."""
-    w = Window.partitionBy(*keys).orderBy(*scan_order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df
-    if number:
-        out = out.withColumn(number, F.row_number().over(w).cast("int"))
-    for c in lag_cols:
-        out = out.withColumn(f"prev_{c}", F.lag(F.col(c)).over(w))
-    for c in sum_cols:
-        out = out.withColumn(f"cum_{c}", F.coalesce(F.sum(F.col(c)).over(run), F.lit(0)))
-    for c in fill_cols:
-        out = out.withColumn(f"last_{c}", F.last(F.col(c), ignorenulls=True).over(run))
-    return out
-
-
 def sequence_scan(
     df: DataFrame,
     key: str | Sequence[str],
@@ -65,14 +50,20 @@ def sequence_scan(
     keys = [key] if isinstance(key, str) else list(key)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     scan_order = [o.desc() for o in order_cols] if descending else order_cols
-    has_key = F.lit(True)
-    for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    # rows without a key form one ordinary window, as NULL does in PARTITION BY; Parquet
-    # statistics skip that branch's reads when the key has no NULLs
-    plain = _plain_scan(df.where(~has_key), keys, order_cols, scan_order, lag_cols, sum_cols, fill_cols, number)
-    ordered = df.where(has_key).withColumn(_B, F.coalesce(bucket, F.lit(-(2**31))))  # NULL times sort first
-    part = keys + [_B]
+    # A NULL key is one sequence of its own, as in PARTITION BY. Each key is split into a
+    # non-NULL stand-in and a NULL flag, so every partitioning column is non-NULL: the join back
+    # stays a plain equi-join on the window's own partitioning, in one pass over the input.
+    types = {f.name: f.dataType for f in df.schema.fields}
+    ordered = df.withColumn(_B, F.coalesce(bucket, F.lit(-(2**31))))  # NULL times sort first
+    part = []
+    for i, k in enumerate(keys):
+        ordered = ordered.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(k), _stand_in(types[k])))
+        part += [f"_kn{i}", f"_kv{i}"]
+    # the key itself is rebuilt from its stand-in after the join, so the window's input carries
+    # the same columns on both branches and the summary can reuse the window's shuffle
+    ordered = ordered.drop(*keys)
+    group = list(part)
+    part = part + [_B]
     w_in = Window.partitionBy(*part).orderBy(*scan_order)
     w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -92,7 +83,7 @@ def sequence_scan(
     aggs += [F.max_by(F.col(f"_sum_{c}"), F.col("_rn")).alias(f"_btot_{c}") for c in sum_cols]
     aggs += [F.max_by(F.col(f"_fill_{c}"), F.col("_rn")).alias(f"_bfill_{c}") for c in fill_cols]
     summary = inner.groupBy(*part).agg(*aggs)
-    w_b = Window.partitionBy(*keys).orderBy(F.col(_B).desc() if descending else F.col(_B))
+    w_b = Window.partitionBy(*group).orderBy(F.col(_B).desc() if descending else F.col(_B))
     w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *part,
@@ -110,9 +101,23 @@ def sequence_scan(
         out = out.withColumn(f"cum_{c}", F.col(f"_csum_{c}") + F.coalesce(F.col(f"_sum_{c}"), F.lit(0)))
     for c in fill_cols:
         out = out.withColumn(f"last_{c}", F.coalesce(F.col(f"_fill_{c}"), F.col(f"_cfill_{c}")))
+    for i, k in enumerate(keys):
+        out = out.withColumn(k, F.when(F.col(f"_kn{i}"), F.lit(None).cast(types[k])).otherwise(F.col(f"_kv{i}")))
     helpers = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    keyed = out.drop(*helpers)
-    return keyed.unionByName(plain.select(*keyed.columns))
+    return out.drop(*helpers)
+
+
+def _stand_in(data_type: T.DataType) -> Column:
+    """A non-NULL value of ``data_type`` to stand in for NULL keys (told apart by a flag)."""
+    if isinstance(data_type, T.StringType):
+        return F.lit("")
+    if isinstance(data_type, (T.NumericType, T.BooleanType)):
+        return F.lit(0).cast(data_type)
+    if isinstance(data_type, T.DateType):
+        return F.lit("1970-01-01").cast(data_type)
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01 00:00:00").cast(data_type)
+    raise TypeError(f"unsupported sequence key type {data_type.simpleString()}")
 
 
 def day_bucket(ts: Column | str) -> Column:
