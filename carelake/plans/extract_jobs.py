@@ -136,17 +136,26 @@ def _or(conds):
 
 
 def orphan_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Observations that cannot be tied to an encounter, with the reason."""
+    """Observations that cannot be tied to an encounter, with the reason.
+
+    One left join against the distinct encounter ids classifies every observation in a single
+    scan; only the orphans are then de-duplicated on ``obs_id``.
+    """
     obs = table(spark, base_dir, "obs").select("obs_id", "encounter_id", "person_id", "concept_id")
-    enc_ids = table(spark, base_dir, "encounters").select("encounter_id").where(F.col("encounter_id").isNotNull())
-    no_id = obs.where(F.col("encounter_id").isNull()).withColumn("reason", F.lit("no_encounter_id"))
-    unknown = (
-        obs.where(F.col("encounter_id").isNotNull())
-        .join(enc_ids, "encounter_id", "left_anti")
-        .withColumn("reason", F.lit("unknown_encounter"))
+    enc_ids = (
+        table(spark, base_dir, "encounters")
+        .where(F.col("encounter_id").isNotNull())
+        .select(F.col("encounter_id").alias("_known_id"))
+        .distinct()
+    )
+    tied = obs.join(enc_ids, obs["encounter_id"] == enc_ids["_known_id"], "left")
+    reason = F.when(F.col("encounter_id").isNull(), F.lit("no_encounter_id")).when(
+        F.col("_known_id").isNull(), F.lit("unknown_encounter")
+    )
+    orphans = tied.select("obs_id", "encounter_id", "person_id", "concept_id", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
-    cols = ["obs_id", "encounter_id", "person_id", "concept_id", "reason"]
-    return no_id.select(*cols).unionByName(unknown.select(*cols)).dropDuplicates(["obs_id"])
+    return orphans.dropDuplicates(["obs_id"])
 
 
 def encounters_without_observations(spark: SparkSession, base_dir: str) -> DataFrame:
