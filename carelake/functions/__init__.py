@@ -1,0 +1 @@
+"""Column expressions over packed observation strings, and SQL functions."""

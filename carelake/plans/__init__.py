@@ -1,0 +1 @@
+"""The jobs: each takes ``(spark, base_dir)`` and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Declared table schemas, Parquet and JDBC sources, and sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the observation and packed-encounter feeds."""
