@@ -144,8 +144,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     than cores and are returned unchanged, so at scale this adds nothing. Filters and column
     pruning still reach the scan below the round-robin exchange.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes neither; leave the scan as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
