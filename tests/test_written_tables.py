@@ -32,8 +32,9 @@ def test_malformed_rows_and_loaded_report_split_the_cohort(spark):
     quarantined_keys = quarantine.where("encounter_type IN (38, 39)").select(*keys).distinct()
     loaded_keys = report.select(*keys).distinct()
     cohort_keys = cohort.select(*keys).distinct()
-    assert loaded_keys.join(cohort_keys, keys, "left_anti").count() == 0
-    assert quarantined_keys.join(cohort_keys, keys, "left_anti").count() == 0
+    # set difference compares NULL keys (the odd tables have NULL clinics) as equal
+    assert loaded_keys.subtract(cohort_keys).count() == 0
+    assert quarantined_keys.subtract(cohort_keys).count() == 0
     assert len(report.columns) == 105
 
 
