@@ -26,8 +26,7 @@ def test_malformed_rows_and_loaded_report_split_the_cohort(spark):
     cohort = flat.where("encounter_type IN (38, 39)")
     bad_in_cohort = quarantine.where("encounter_type IN (38, 39)").count()
     assert report.count() + bad_in_cohort == cohort.count()
-    # report rows are the cohort rows whose packed string is NULL or well-formed: none of them
-    # comes from a quarantined row (matched on the row's key and version)
+    # together the two tables count the cohort exactly (above), and both hold only cohort rows
     keys = ["encounter_id", "encounter_type", "location_id", "person_id"]
     quarantined_keys = quarantine.where("encounter_type IN (38, 39)").select(*keys).distinct()
     loaded_keys = report.select(*keys).distinct()
