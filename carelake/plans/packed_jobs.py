@@ -121,5 +121,6 @@ def flat_obs_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
     from carelake.operators.versioned import CurrentStateTable
 
     state = CurrentStateTable(run_dir(spark, "flat_obs_latest_version"), key="encounter_id", version="date_created")
-    state.merge(spark, table(spark, base_dir, "flat_obs"))
-    return state.read(spark)
+    flat = table(spark, base_dir, "flat_obs")
+    state.merge(spark, flat)
+    return state.read(spark, flat.schema).select(*flat.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.sources.tables import EXTRACT_COLUMNS, OBS, OBS_COLUMNS
+from carelake.sources.tables import ENCOUNTERS, EXTRACT_COLUMNS, OBS, OBS_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -154,7 +154,9 @@ def current_daily_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def extract_rows(spark: SparkSession, output: str) -> DataFrame:
     """Read the folder written by ``stream_extract``."""
-    return spark.read.parquet(output).select(*EXTRACT_COLUMNS)
+    fields = {f.name: f for f in OBS.fields + ENCOUNTERS.fields}
+    schema = T.StructType([fields[c] for c in EXTRACT_COLUMNS])
+    return spark.read.schema(schema).parquet(output).select(*EXTRACT_COLUMNS)
 
 
 def dedupe_rows(spark: SparkSession, output: str) -> DataFrame:
