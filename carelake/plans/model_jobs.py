@@ -20,13 +20,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +34,7 @@ from carelake.operators.codebook import ReportDefinition
 from carelake.operators.joins import bounded_broadcast
 from carelake.operators.sequence import day_bucket, sequence_scan
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
+from carelake.workspace import cut_lineage
 
 MISSED_GRACE_DAYS = 30  # a return more than this late (or never) counts as missed
 TRAIN_SHARE = 0.8  # the older share of labelled schedules used for training
@@ -138,7 +137,8 @@ def fit_missed_visit_model(examples: DataFrame, train_share: float = TRAIN_SHARE
 
 def missed_visit_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk that the patient misses the return scheduled at each oncology encounter."""
-    examples = missed_visit_examples(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    # fitted, evaluated and scored: materialised once in shared storage, not on executor heaps
+    examples = cut_lineage(missed_visit_examples(spark, base_dir))
     fitted = fit_missed_visit_model(examples)
     onc = examples.where(F.col("encounter_type").isin(list(ONCOLOGY_TYPES)))
     scored = fitted.model.transform(onc)
@@ -287,7 +287,7 @@ def fit_cancer_type_model(examples: DataFrame, test_share: float = 0.2) -> Imput
 
 def cancer_type_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """A proposed cancer type, with its probability, for oncology encounters lacking one."""
-    examples = cancer_type_examples(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = cut_lineage(cancer_type_examples(spark, base_dir))
     fitted = fit_cancer_type_model(examples)
     missing = examples.where(F.col("cancer_type").isNull())
     scored = fitted.model.transform(missing)
