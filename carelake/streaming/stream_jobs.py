@@ -46,7 +46,7 @@ def stream_observation_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_oncology_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The oncology report loaded by a checkpointed stream over the packed-encounter files."""
-    definition = ReportDefinition.from_codebook(read_table(spark, base_dir, "codebook"))
+    definition = ReportDefinition.from_codebook(read_table(spark, base_dir, "codebook", spread=False))
     paths = _paths(spark, base_dir, "stream_oncology_report", table="flat_obs")
     stream_report_load(spark, paths, definition)
     like = packed_tables.oncology_report(
