@@ -67,3 +67,29 @@ def test_report_from_observations_equals_python(spark, dataset):
         want.append(repr((e.encounter_id, e.patient_id, e.encounter_type, e.location_id, *codes)))
     got = [repr(tuple(r)) for r in report_jobs.report_from_observations(spark, base).collect()]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_legacy_free_values_equal_python_regex(spark, dataset):
+    """Legacy mode keeps the earlier extractor: Python's re.findall on '## !!C=(.+?)!! ##',
+    rendered as '[a, b]', NULL when the question text does not occur."""
+    import re
+
+    from carelake.operators import packed_tables
+
+    base = data_dir(dataset)
+    definition = ReportDefinition.from_codebook(read_table(spark, base, "codebook"))
+    free = definition.only([c.name for c in definition.columns if not c.coded])
+    flat = read_table(spark, base, "flat_obs").where("encounter_type IN (38, 39)")
+    got = sorted(repr(tuple(r)) for r in packed_tables.oncology_report(flat, free, legacy=True).collect())
+
+    def legacy(obs, concept):
+        if obs is None or f"!!{concept}=" not in obs:
+            return None
+        return "[" + ", ".join(re.findall("## !!" + str(concept) + "=(.+?)!! ##", obs)) + "]"
+
+    want = sorted(
+        repr((r.person_id, r.encounter_id, r.encounter_type, r.location_id, *[legacy(r.obs, c.concept) for c in free.columns]))
+        for r in flat.collect()
+    )
+    assert got == want
