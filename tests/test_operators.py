@@ -288,3 +288,57 @@ def test_sql_function_job_runs_twice(spark):
     first = packed_jobs.get_values_sql_function(spark, base).count()
     second = packed_jobs.get_values_sql_function(spark, base).count()
     assert first == second == read_table(spark, base, "flat_obs").count()
+
+
+def test_extract_splits_the_null_key_partition(spark):
+    """Many observations without an encounter: adaptive execution splits their partition."""
+    confs = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "20",
+    }
+    old = {k: spark.conf.get(k, None) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        n = 60_000
+        obs = spark.range(n).select(
+            F.col("id").alias("obs_id"),
+            F.when(F.col("id") % 10 < 4, None).otherwise(F.col("id") % 5000).alias("encounter_id"),
+            (F.col("id") % 7).cast("int").alias("location_id"),
+            F.lit(1).cast("long").alias("person_id"),
+            F.lit(1).alias("concept_id"),
+            F.lit(None).cast("timestamp_ntz").alias("obs_datetime"),
+            F.lit(None).cast("long").alias("value_group_id"),
+            F.lit(None).cast("int").alias("value_coded"),
+            F.lit(None).cast("int").alias("value_coded_name_id"),
+            F.lit(None).cast("int").alias("value_drug"),
+            F.lit(None).cast("timestamp_ntz").alias("value_datetime"),
+            F.lit(None).cast("double").alias("value_numeric"),
+            F.lit(None).cast("string").alias("value_modifier"),
+            F.repeat(F.lit("x"), 30).alias("value_text"),
+        )
+        enc = spark.range(5000).select(
+            F.col("id").alias("encounter_id"),
+            (F.col("id") % 97).alias("patient_id"),
+            F.lit(None).cast("timestamp_ntz").alias("encounter_datetime"),
+            F.col("id").alias("visit_id"),
+        )
+        out = obs_ops.observation_extract(obs, enc)
+        rows = out.collect()  # the same query whose final plan is inspected below
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            out.explain()
+        assert "skew=true" in buf.getvalue()
+        assert len(rows) == n
+        assert sum(1 for r in rows if r.encounter_id is None and r.patient_id is None) == int(n * 0.4)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
