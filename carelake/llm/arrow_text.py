@@ -23,6 +23,9 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 
 SLICE_BYTES = 8 << 20
 
+#: Odd factors for the bytes of a word by their place.
+LETTERS = np.random.default_rng(20).integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)
+
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and its ``len + 1`` offsets into them; nulls count as empty texts."""
@@ -88,3 +91,46 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
     ends = np.cumsum(counts)
     return total[ends] - total[ends - counts]
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers with every bit spread over all bits."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _layout(found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array and the offsets into them."""
+    offsets = np.frombuffer(found.buffers()[1], np.int32)[found.offset : found.offset + len(found) + 1].astype(np.int64)
+    return np.frombuffer(found.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def hash_words(found: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word, none of which is empty."""
+    if not len(found):
+        return np.empty(0, np.uint64)
+    data, offsets = _layout(found)
+    lengths = np.diff(offsets)
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
+    return mixed(np.add.reduceat((data + np.uint64(1)) * LETTERS[place & 4095], offsets[:-1]) + lengths.astype(np.uint64))
+
+
+def byte_grams(found: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of every word with the ``order`` bytes before it, as one number.
+
+    Words are read with a space at each end; the leading one is context only, and missing bytes
+    before it are 0. Also returns the number of grams per word.
+    """
+    if not len(found):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    data, offsets = _layout(found)
+    lengths = np.diff(offsets)
+    starts = np.cumsum(lengths + order + 1) - lengths
+    padded = np.zeros(starts[-1] + lengths[-1] + 1, np.int64)
+    padded[starts - 1] = padded[starts + lengths] = 0x20
+    padded[ranges(starts, lengths)] = data
+    at = ranges(starts, lengths + 1)
+    gram = np.zeros(len(at), np.int64)
+    for back in range(order, -1, -1):
+        gram = gram << 8 | padded[at - back]
+    return gram, lengths + 1

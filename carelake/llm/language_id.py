@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.arrow_text import ranges, sums, text_slices, words
+from carelake.llm.arrow_text import byte_grams, sums, text_slices, words
 
 #: Longest context in bytes.
 ORDER = 4
@@ -27,26 +27,6 @@ SAMPLE_BYTES = 1_500_000
 UNKNOWN = "und"
 
 
-def _grams(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word, a space at each end, the bytes up to it as one number.
-
-    The last ``ORDER + 1`` bytes are kept; missing ones before the leading space are 0. Also returns
-    the number of such bytes per word. The leading space is context only.
-    """
-    offsets = np.frombuffer(distinct.buffers()[1], np.int32)[distinct.offset : distinct.offset + len(distinct) + 1].astype(np.int64)
-    lengths = np.diff(offsets)
-    data = np.frombuffer(distinct.buffers()[2], np.uint8) if len(distinct) else np.empty(0, np.uint8)
-    padded = np.zeros((lengths + ORDER + 1).sum() + 1, np.int64)
-    starts = np.cumsum(lengths + ORDER + 1) - lengths - 1
-    padded[starts - 1] = padded[starts + lengths] = 0x20
-    padded[ranges(starts, lengths)] = data[ranges(offsets[:-1], lengths)]
-    at = ranges(starts, lengths + 1)
-    gram = np.zeros(len(at), np.int64)
-    for back in range(ORDER, -1, -1):
-        gram = gram << 8 | padded[at - back]
-    return gram, lengths + 1
-
-
 @dataclass
 class _Level:
     """Contexts of one length: bits of each seen continuation and of leaving the context."""
@@ -71,7 +51,7 @@ class LanguageModel:
         self.levels = []
         coded = []
         for name in self.languages:
-            gram, counts = _grams(pa.array(samples[name][0], pa.binary()))
+            gram, counts = byte_grams(pa.array(samples[name][0], pa.binary()), ORDER)
             coded.append((gram, np.repeat(np.array(samples[name][1], np.float64), counts)))
         for order in range(ORDER + 1) if coded else ():
             mask = (1 << 8 * (order + 1)) - 1
@@ -101,7 +81,7 @@ class LanguageModel:
 
     def word_bits(self, distinct: pa.Array) -> np.ndarray:
         """Code length in bits of each word under each language."""
-        gram, counts = _grams(distinct)
+        gram, counts = byte_grams(distinct, ORDER)
         coded = pa.array(gram).dictionary_encode()
         return sums(self._gram_bits(coded.dictionary.to_numpy())[coded.indices.to_numpy()], counts)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.arrow_text import ranges, text_slices, words
+from carelake.llm.arrow_text import hash_words, mixed, ranges, text_slices, words
 from carelake.llm.links import LINK_SCHEMA, block_units, connected, consecutive, link_rows, linked_classes
 from carelake.workspace import run_dir
 
@@ -31,26 +31,14 @@ BLOCK = 256
 SLICE = 2 << 20
 
 _random = np.random.default_rng(20)
-LETTERS = _random.integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)
 PLACES = _random.integers(1, 1 << 63, 64, np.uint64) | np.uint64(1)
 MINIMA = _random.integers(1, 1 << 63, (TOKENS, 2), np.uint64) | np.uint64(1)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every lower-cased word, and each text's word count."""
     found, counts = words(column)
-    if not len(found):
-        return np.empty(0, np.uint64), counts
-    starts = np.frombuffer(found.buffers()[1], np.int32)[: len(found) + 1].astype(np.int64)
-    lengths = np.diff(starts)
-    place = np.arange(starts[-1]) - np.repeat(starts[:-1], lengths)
-    data = np.frombuffer(found.buffers()[2], np.uint8)[: starts[-1]]
-    return _mixed(np.add.reduceat((data + np.uint64(1)) * LETTERS[place & 4095], starts[:-1]) + lengths.astype(np.uint64)), counts
+    return hash_words(found), counts
 
 
 def ngram_hashes(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +53,7 @@ def ngram_hashes(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.nda
     total = np.zeros(len(at), np.uint64)
     for i in range(n):
         total += np.where(i < short, padded[at + i], np.uint64(0)) * PLACES[i]
-    return _mixed(total), grams
+    return mixed(total), grams
 
 
 def text_signatures(documents: DataFrame, n: int) -> DataFrame:
@@ -79,7 +67,7 @@ def text_signatures(documents: DataFrame, n: int) -> DataFrame:
                 continue
             starts = (np.cumsum(counts) - counts)[some]
             place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(starts, counts[some]).astype(np.uint64)
-            ids = _mixed(np.add.reduceat(_mixed(hashes + place * PLACES[-1]), starts))
+            ids = mixed(np.add.reduceat(mixed(hashes + place * PLACES[-1]), starts))
             grams, per_text = ngram_hashes(hashes, counts, n)
             starts = (np.cumsum(per_text) - per_text)[some]
             tokens = np.empty((len(some), TOKENS), np.int32)
