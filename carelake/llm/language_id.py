@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from carelake.llm.arrow_text import byte_grams, sums, text_slices, words
 
@@ -152,7 +153,8 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             columns += [pa.array(guess, pa.string()), pa.array(np.where(letters, score, 0.0))]
             yield pa.RecordBatch.from_arrays(columns, [*names, "lang_pred", "score"])
 
-    schema = documents.schema.add("lang_pred", "string").add("score", "double")
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    schema = StructType([*documents.schema.fields, *added])
     return documents.withColumn("_text", F.col("text")).mapInArrow(predict, schema)
 
 
