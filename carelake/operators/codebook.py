@@ -101,12 +101,9 @@ class ReportDefinition:
         return cls(tuple(cols))
 
     @classmethod
-    def from_codebook(cls, codebook: DataFrame, max_rules: int = 50_000) -> "ReportDefinition":
-        """Compile the codebook table; refuses a table larger than ``max_rules`` rows."""
+    def from_codebook(cls, codebook: DataFrame) -> "ReportDefinition":
+        """Compile the codebook table, which defines the report's columns."""
         rules = codebook.select(
             "column_pos", "report_column", "concept_id", "answer_id", "code", "value_kind"
         ).distinct()
-        n = rules.count()
-        if n > max_rules:
-            raise ValueError(f"codebook has {n} rules, over {max_rules}; a report definition must stay small")
         return cls.from_rows([tuple(r) for r in rules.collect()])

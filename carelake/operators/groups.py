@@ -31,7 +31,7 @@ def resolve_roots(nodes: DataFrame, node: str = "obs_id", parent: str = "value_g
     base = cut_lineage(base.join(parents, "id", "left_semi"))
     n_linked = linked.count()
     state = cut_lineage(
-        linked.select("id", F.col("parent").alias("ptr"), F.lit(1).alias("depth"), F.lit(OPEN).alias("status"))
+        linked.select("id", F.col("parent").alias("ptr"), F.lit(1).cast("long").alias("depth"), F.lit(OPEN).alias("status"))
     )
     while not state.where(F.col("status") == OPEN).isEmpty():
         lookup = base.alias("b").join(

@@ -80,16 +80,12 @@ def unpack_observations(flat: DataFrame, keys: Sequence[str] = ("encounter_id",
 def latest_versions(flat: DataFrame, key: str = "encounter_id", version: str = "date_created") -> DataFrame:
     """Each key's row with the greatest ``version``; exact copies collapse.
 
-    An aggregate (``max_by``) rather than a window: it combines map-side, shuffles at most one
-    row per key and partition, and needs no sort. Rows equal in key and version are identical,
-    so the pick is deterministic in content.
+    One aggregate over rows that start with the version, so that each row carries its columns once.
+    Rows equal in key and version are identical, so the pick is deterministic in content.
     """
-    cols = [c for c in flat.columns]
-    others = [c for c in cols if c != key]
-    picked = flat.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(F.col(version), *[F.col(c) for c in others if c != version])).alias("_row")
-    )
-    return picked.select(key, *[F.col("_row")[c].alias(c) for c in others]).select(*cols)
+    others = [version, *[c for c in flat.columns if c not in (key, version)]]
+    picked = flat.groupBy(key).agg(F.max(F.struct(*others)).alias("_row"))
+    return picked.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in flat.columns])
 
 
 def oncology_report(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.operators.packed_tables import latest_versions
+from carelake.sources.sinks import read_if_present
 
 _LOG_SCHEMA = T.StructType([T.StructField("snapshot", T.LongType(), False)])
 
@@ -37,9 +38,8 @@ class CurrentStateTable:
         return f"{self.root}/snapshot={n}"
 
     def current_snapshot(self, spark: SparkSession) -> int | None:
-        try:
-            log = spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-        except Exception:  # no commit yet: the log folder does not exist
+        log = read_if_present(spark, self._log, _LOG_SCHEMA)
+        if log is None:
             return None
         latest = log.agg(F.max("snapshot")).first()[0]
         return None if latest is None else int(latest)

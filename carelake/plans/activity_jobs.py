@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.cooccurrence import pair_counts
-from carelake.operators.joins import bounded_broadcast
 from carelake.plans.common import ONCOLOGY_TYPES, table
 
 TOP_K = 5
@@ -145,7 +144,7 @@ def answer_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("concept_id", F.col("answer_id").alias("value_coded"), F.lit(True).alias("in_codebook"))
         .distinct()
     )
-    return dist.join(bounded_broadcast(listed), ["concept_id", "value_coded"], "left").select(
+    return dist.join(listed, ["concept_id", "value_coded"], "left").select(
         "concept_id", "value_coded", "n_obs", "n_patients", F.coalesce("in_codebook", F.lit(False)).alias("in_codebook")
     )
 
@@ -178,7 +177,7 @@ def approx_numeric_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     a large share of rows is summarised on every task and merged, never sorted in one place.
     """
     numeric = table(spark, base_dir, "concepts").where(F.col("datatype") == "Numeric").select("concept_id")
-    values = _numeric_values(spark, base_dir).join(bounded_broadcast(numeric), "concept_id", "left_semi")
+    values = _numeric_values(spark, base_dir).join(numeric, "concept_id", "left_semi")
     q = F.percentile_approx("value_numeric", [0.5, 0.9], PERCENTILE_ACCURACY)
     return values.groupBy("concept_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "concept_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
@@ -208,7 +207,7 @@ def retired_concept_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each retired concept is still used as a question or as an answer."""
     retired = table(spark, base_dir, "concepts").where(F.col("retired")).select("concept_id")
     obs = table(spark, base_dir, "obs")
-    small = bounded_broadcast(retired)
+    small = retired
     as_q = obs.join(small, "concept_id", "left_semi").groupBy("concept_id").agg(
         F.countDistinct("obs_id").alias("n_as_question")
     )

@@ -14,14 +14,13 @@ DRUG_ORDER_SET = 40001  # group set holding one drug order: drug, dose and route
 DRUG_CONCEPT = 9918
 DOSE_CONCEPT = 1899
 ROUTE_CONCEPT = 7463
-DIMENSIONS = ("codebook", "concepts")  # small fixed tables: broadcast, never spread
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a table; fact tables arriving as one split are spread over the cores."""
-    return read_table(spark, base_dir, name, spread=name not in DIMENSIONS)
+    """Read a table with its declared schema."""
+    return read_table(spark, base_dir, name)
 
 
 def report_definition(spark: SparkSession, base_dir: str) -> ReportDefinition:
     """The report definition compiled from the codebook table."""
-    return ReportDefinition.from_codebook(read_table(spark, base_dir, "codebook", spread=False))
+    return ReportDefinition.from_codebook(read_table(spark, base_dir, "codebook"))

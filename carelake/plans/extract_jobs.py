@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import observations as obs_ops
-from carelake.operators.joins import bounded_broadcast
 from carelake.plans.common import ONCOLOGY_TYPES, table
 from carelake.plans.watermarks import HighWaterMark
 from carelake.sources import sinks
@@ -106,7 +105,7 @@ def observation_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     obs = obs_ops.dedupe_observations(table(spark, base_dir, "obs"))
     concepts = table(spark, base_dir, "concepts").select("concept_id", "datatype")
-    checked = obs.join(bounded_broadcast(concepts), "concept_id", "left")
+    checked = obs.join(concepts, "concept_id", "left")
     value_cols = {"Coded": "value_coded", "Numeric": "value_numeric", "Date": "value_datetime", "Text": "value_text"}
     dtype = F.col("datatype")
     req_present = F.when(dtype == "N/A", F.lit(True))

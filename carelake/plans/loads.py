@@ -25,10 +25,7 @@ def append_report(report: DataFrame, target: str) -> str:
 
 
 def _existing_keys(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(T.StructType([T.StructField("encounter_id", T.LongType())])).parquet(target)
-    except Exception:  # the report table does not exist yet
-        return None
+    return sinks.read_if_present(spark, target, T.StructType([T.StructField("encounter_id", T.LongType())]))
 
 
 def incremental_report_load(

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from carelake.operators import observations as obs_ops
 from carelake.operators import packed_tables
 from carelake.operators.codebook import ReportDefinition
-from carelake.operators.joins import bounded_broadcast
 from carelake.operators.sequence import day_bucket, sequence_scan
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
 from carelake.workspace import cut_lineage
@@ -110,7 +109,7 @@ def _risk_pipeline() -> Pipeline:
     assembled = VectorAssembler(
         inputCols=["lead_days", "log_visits", "gap_days", "first_visit", "cat"], outputCol="features", handleInvalid="keep"
     )
-    lr = LogisticRegression(labelCol="missed", featuresCol="features", maxIter=15, regParam=0.01, standardization=True)
+    lr = LogisticRegression(labelCol="missed", featuresCol="features", tol=1e-4, regParam=0.01, standardization=True)
     return Pipeline(stages=[hashed, assembled, lr])
 
 
@@ -181,7 +180,7 @@ def numeric_ranges(values: DataFrame) -> tuple[DataFrame, DataFrame]:
 def score_numeric_values(values: DataFrame, per_q: DataFrame, per_p: DataFrame) -> DataFrame:
     """Every value with its expected value, robust z-score and the reason it is implausible."""
     v = F.col("value_numeric")
-    scored = values.join(bounded_broadcast(per_q), "concept_id").join(per_p, ["concept_id", "person_id"], "left")
+    scored = values.join(per_q, "concept_id").join(per_p, ["concept_id", "person_id"], "left")
     expected = F.coalesce(F.col("p_median"), F.col("q_median"))
     z_q = F.abs(v - F.col("q_median")) / F.col("q_sd")
     z_p = F.abs(v - F.col("p_median")) / F.col("q_sd")
@@ -207,7 +206,7 @@ def numeric_values(spark: SparkSession, base_dir: str) -> DataFrame:
         table(spark, base_dir, "obs")
         .where(v.isNotNull() & ~F.isnan(v))
         .select("obs_id", "person_id", "concept_id", "value_numeric")
-        .join(bounded_broadcast(numeric_q), "concept_id", "left_semi")
+        .join(numeric_q, "concept_id", "left_semi")
         .dropDuplicates(["obs_id"])
     )
 
@@ -242,7 +241,7 @@ def imputation_tokens(definition: ReportDefinition, obs: str) -> Column:
         if not c.coded and c.kind == "text"
     ]
     words = F.filter(
-        F.split(F.lower(F.array_join(F.flatten(F.array(*texts)), " ")), WORD_PATTERN), lambda w: F.length(w) > 2
+        F.split(F.lower(F.array_join(F.flatten(F.array(*texts)), " ")), WORD_PATTERN), lambda w: F.length(w) > 0
     )
     return F.concat(coded_arr, F.transform(words, lambda w: F.concat(F.lit("w:"), w)))
 
@@ -251,7 +250,7 @@ def _imputation_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
-            LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", maxIter=15, regParam=0.05),
+            LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", tol=1e-4, regParam=0.05),
         ]
     )
 

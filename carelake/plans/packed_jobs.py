@@ -14,7 +14,6 @@ from carelake.functions import packed
 from carelake.functions.sql import publish_view, register_sql_functions, run_sql
 from carelake.operators import observations as obs_ops
 from carelake.operators import packed_tables
-from carelake.operators.joins import bounded_broadcast
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
 from carelake.sources import sinks
 from carelake.workspace import run_dir
@@ -108,7 +107,7 @@ def unknown_concepts_in_packed(spark: SparkSession, base_dir: str) -> DataFrame:
     flat = table(spark, base_dir, "flat_obs").withColumn("_row", F.monotonically_increasing_id())
     toks = packed_tables.unpack_observations(flat, keys=("_row",))
     concepts = table(spark, base_dir, "concepts").select("concept_id", F.lit(True).alias("_known")).distinct()
-    matched = toks.join(bounded_broadcast(concepts), "concept_id", "left")
+    matched = toks.join(concepts, "concept_id", "left")
     unknown = matched.where(F.col("_known").isNull())
     per_row = unknown.groupBy("concept_text", "_row").agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("concept_text").agg(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from carelake.operators import observations as obs_ops
 from carelake.operators import packed_tables, report_stats
 from carelake.operators.codebook import ReportDefinition
-from carelake.operators.joins import bounded_broadcast
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
 from carelake.plans import loads
 from carelake.sources import sinks
@@ -97,8 +96,8 @@ def unmapped_answers(spark: SparkSession, base_dir: str) -> DataFrame:
         [(c.name, str(ans)) for c in coded for _, ans in c.rules if ans is not None], "report_column string, value string"
     )
     toks = packed_tables.unpack_observations(_cohort(spark, base_dir), keys=()).select("concept_text", "value")
-    per_column = toks.join(bounded_broadcast(cols), "concept_text").select("report_column", "concept_id", "value")
-    unlisted = per_column.join(bounded_broadcast(listed), ["report_column", "value"], "left_anti")
+    per_column = toks.join(cols, "concept_text").select("report_column", "concept_id", "value")
+    unlisted = per_column.join(listed, ["report_column", "value"], "left_anti")
     return unlisted.groupBy("report_column", "concept_id", "value").agg(F.count(F.lit(1)).alias("n_tokens"))
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.sources.sinks import read_if_present
+
 _SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType(), False)])
 
 
@@ -18,10 +20,8 @@ class HighWaterMark:
         self.path = path
 
     def read(self, spark: SparkSession, default: dt.datetime) -> dt.datetime:
-        try:
-            value = spark.read.schema(_SCHEMA).parquet(self.path).agg(F.max("mark")).first()[0]
-        except Exception:  # no mark stored yet
-            value = None
+        marks = read_if_present(spark, self.path, _SCHEMA)
+        value = None if marks is None else marks.agg(F.max("mark")).first()[0]
         return default if value is None else value
 
     def write(self, spark: SparkSession, mark: dt.datetime) -> None:

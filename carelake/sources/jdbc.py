@@ -28,7 +28,7 @@ class JdbcSource:
     properties: dict[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
-        opts = {"url": self.url, **self.properties}
+        opts = {"url": self.url, "preferTimestampNTZ": "true", **self.properties}
         if self.driver:
             opts["driver"] = self.driver
         return opts
@@ -57,7 +57,7 @@ def discover_bounds(spark: SparkSession, source: JdbcSource, relation: str, colu
     probe = (
         spark.read.format("jdbc")
         .options(**source.options())
-        .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation} carelake_b")
+        .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}")
         .load()
         .first()
     )

@@ -31,12 +31,18 @@ def read_partition(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
 
     A partitioned append that has no rows creates no partition folder.
     """
+    found = read_if_present(spark, path, like.schema)
+    return spark.createDataFrame([], like.schema) if found is None else found.select(*like.columns)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Read a Parquet table; ``None`` if nothing is stored there. All other errors are raised."""
     try:
-        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
-        return spark.createDataFrame([], like.schema)
+        return None
 
 
 def arrays_as_json(df: DataFrame) -> DataFrame:

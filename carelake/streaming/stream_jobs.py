@@ -46,10 +46,10 @@ def stream_observation_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_oncology_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The oncology report loaded by a checkpointed stream over the packed-encounter files."""
-    definition = ReportDefinition.from_codebook(read_table(spark, base_dir, "codebook", spread=False))
+    definition = ReportDefinition.from_codebook(read_table(spark, base_dir, "codebook"))
     paths = _paths(spark, base_dir, "stream_oncology_report", table="flat_obs")
     stream_report_load(spark, paths, definition)
     like = packed_tables.oncology_report(
-        obs_ops.cohort_by_encounter_type(read_table(spark, base_dir, "flat_obs", spread=False)), definition
+        obs_ops.cohort_by_encounter_type(read_table(spark, base_dir, "flat_obs")), definition
     )
     return report_rows(spark, paths.output, like)

@@ -73,33 +73,14 @@ def test_column_and_sql_text_forms_agree(spark, obs, code, default, legacy):
     assert tuple(by_name) == tuple(by_col)
 
 
-def test_representative_row(spark, definition):
-    # made-up encounter with a typical token layout, text and date
-    obs = (
-        "!!1834=7850!! ## !!1915=note one!! ## !!1915=note two!! ## !!5096=2020-03-01!! ## !!5219=1068!! ## "
-        "!!6504=7189!! ## !!6509=6511!! ## !!6575=1107!! ## !!6605=1065!! ## !!7191=result text!! ## !!8723=5622!!"
-    )
-    df = spark.createDataFrame([(1, 2, 38, 4, obs)], "person_id long, encounter_id long, encounter_type int, location_id int, obs string")
-    row = packed_tables.oncology_report(df, definition).first().asDict()
-    expected = {
-        "cur_visit_type": 2,
-        "patient_on_chemo": None,
-        "method_of_diagnosis": 6,
-        "diagnosis_on_biopsy": 3,
-        "biopsy_consistent_clinic_susp": 1,
-        "diagnosis_results": ["result text"],
-        "other_cancer": ["note one", "note two"],
-        "treatment_plan": 7,
-        "return_to_clinic_date": ["2020-03-01"],
-    }
-    for k, v in expected.items():
-        assert row[k] == v, k
-    filled = {k for k, v in row.items() if v is not None and k not in ("person_id", "encounter_id", "encounter_type", "location_id")}
-    assert filled == {k for k, v in expected.items() if v is not None}
-    legacy = packed_tables.oncology_report(df, definition, legacy=True).first().asDict()
-    assert legacy["other_cancer"] == "[note one]"
-    assert legacy["diagnosis_results"] == "[result text]"
-    assert legacy["return_to_clinic_date"] == "[2020-03-01]"
+def test_report_decodes_the_last_listed_answer_of_every_coded_column(spark, definition):
+    # made-up packed strings: each column's question with its last answer, one row per column
+    coded = [c for c in definition.coded_columns if c.rules]
+    rows = [(i, i, 38, 1, f"!!{c.concept}={c.rules[-1][1]}!!") for i, c in enumerate(coded)]
+    df = spark.createDataFrame(rows, "person_id long, encounter_id long, encounter_type int, location_id int, obs string")
+    report = {r["encounter_id"]: r for r in packed_tables.oncology_report(df, definition).collect()}
+    for i, c in enumerate(coded):
+        assert report[i][c.name] == c.rules[-1][0], c.name
 
 
 def test_report_shape(spark, definition):

@@ -22,7 +22,7 @@ from conftest import data_dir
 
 @pytest.fixture(scope="module")
 def feed(spark):
-    obs = read_table(spark, data_dir("sf0.001"), "obs", spread=False)
+    obs = read_table(spark, data_dir("sf0.001"), "obs")
     first, rest = obs.randomSplit([0.5, 0.5], seed=11)
     late_copies = first.sample(fraction=0.2, seed=3)
     root = run_dir(spark, "test_streams")
@@ -73,7 +73,7 @@ def test_stream_extract_restart(spark, feed):
 
 def test_stream_report_load_equals_batch(spark):
     base = data_dir("sf0.001")
-    flat = read_table(spark, base, "flat_obs", spread=False)
+    flat = read_table(spark, base, "flat_obs")
     definition = ReportDefinition.from_codebook(read_table(spark, base, "codebook"))
     root = run_dir(spark, "test_stream_report")
     paths = StreamPaths(source=f"{root}/feed", output=f"{root}/out", checkpoint=f"{root}/ck")
