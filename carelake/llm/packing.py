@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.arrow_text import text_slices
-from carelake.llm.token_ids import TokenEncoder, tokenizer_path
+from carelake.llm.token_ids import token_encoder, tokenizer_path
 from carelake.workspace import run_dir
 
 #: Groups in which documents of one length are numbered, so that no length needs one task.
@@ -32,7 +32,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer)
+        encoder = token_encoder(tokenizer)
         for part in text_slices(batches, "text"):
             ids, counts = encoder.encode(part.column("text"), end_id)
             pieces = -(-counts // capacity)

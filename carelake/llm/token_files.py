@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.arrow_text import text_slices
-from carelake.llm.token_ids import TokenEncoder, tokenizer_path
+from carelake.llm.token_ids import token_encoder, tokenizer_path
 from carelake.workspace import run_dir
 
 MAGIC = b"TOKBITS1"
@@ -124,7 +124,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         for part in text_slices(batches, "text"):
             keys = pc.fill_null(part.column("doc_id"), NO_KEY).to_numpy()
             if writer is None:
-                encoder, first = TokenEncoder(tokenizer), int(keys[0])
+                encoder, first = token_encoder(tokenizer), int(keys[0])
                 uri = f"{folder}/{uuid.uuid4().hex}.tok"
                 writer = TokenFileWriter(uri, bits_needed(encoder.tokenizer.get_vocab_size()))
             ids, counts = encoder.encode(part.column("text"), end_id)

@@ -8,6 +8,7 @@ result. Most pieces repeat, so only distinct ones reach the tokenizer.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow as pa
 from carelake.llm.arrow_text import binary_array, flat_text, ranges
 
 #: Distinct pieces remembered between batches; the memory is dropped and refilled beyond it.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -91,3 +92,9 @@ class TokenEncoder:
         out = np.full(len(body) + n, end_id, np.uint32)
         out[np.arange(len(body)) + np.repeat(np.arange(n), counts)] = body
         return out, counts + 1
+
+
+@cache
+def token_encoder(path: str) -> TokenEncoder:
+    """One encoder per worker process, so that its memory serves all tasks the process runs."""
+    return TokenEncoder(path)
