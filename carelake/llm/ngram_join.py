@@ -25,6 +25,8 @@ from carelake.workspace import run_dir
 TOKENS = 64
 #: Texts in a bucket above which it is split, children per split, and splits of one path.
 BUCKET, CHILDREN, SPLITS = 1000, 2, 3
+#: Share of a split bucket that one child may hold; what stays together more is alike and not split again.
+TOGETHER = 0.6
 #: Texts per block where whole sets are compared.
 BLOCK = 256
 #: Text bytes hashed at a time.
@@ -83,22 +85,23 @@ def chosen_paths(texts: DataFrame, runs: int) -> DataFrame:
     """The buckets (``path``) in which each text (``id``, ``tokens``) meets others, with its tokens.
 
     Every run starts from a token of its own. Buckets of over ``BUCKET`` texts are split: each text
-    follows ``CHILDREN`` tokens that the bucket samples. After ``SPLITS`` splits what is still together
-    is alike and stays so.
+    follows ``CHILDREN`` tokens that the bucket samples. A bucket that a split hardly made smaller, or
+    that was split ``SPLITS`` times, is left as it is.
     """
     first = [F.xxhash64(F.lit(run), F.element_at("tokens", 1 + run * (TOKENS // runs))) for run in range(runs)]
-    paths = texts.select("id", F.explode(F.array(*first)).alias("path"))
+    paths = texts.select("id", F.explode(F.array(*first)).alias("path"), F.lit(None).cast("long").alias("above"))
     done = None
     for level in range(SPLITS + 1):
         sizes = paths.groupBy("path").count().where("count > 1")
         met = paths.join(sizes, "path")
-        small = met if level == SPLITS else met.where(F.col("count") <= BUCKET)
+        ends = (F.col("count") <= BUCKET) | F.coalesce(F.col("count") > TOGETHER * F.col("above"), F.lit(False))
+        small = met.where(ends | F.lit(level == SPLITS))
         done = small.select("id", "path") if done is None else done.unionByName(small.select("id", "path"))
         if level < SPLITS:
-            large = met.where(F.col("count") > BUCKET).join(texts.select("id", "tokens"), "id")
+            large = met.where(~ends).join(texts.select("id", "tokens"), "id")
             picks = [F.pmod(F.xxhash64("path", F.lit(i)), F.lit(TOKENS)).cast("int") + 1 for i in range(CHILDREN)]
             children = [F.xxhash64("path", p, F.element_at("tokens", p)) for p in picks]
-            paths = large.select("id", F.explode(F.array(*children)).alias("path"))
+            paths = large.select("id", F.explode(F.array(*children)).alias("path"), F.col("count").alias("above"))
     return done.join(texts.select("id", "tokens"), "id")
 
 
