@@ -31,17 +31,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of documents whose five-word n-grams are similar, keep the one with the smallest id."""
-    classes = similar_texts(docs, run_dir(spark, "pipeline_join"))
-    return docs.join(classes.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of documents whose five-word n-grams are similar, keep one.
+
+    Documents are told apart by id and text, so a null or repeated id loses no text; of repeated
+    rows one stays. Texts without words are similar to none.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    classes = similar_texts(keyed.select(F.col("_key").alias("doc_id"), "text"), run_dir(spark, "pipeline_join"))
+    kept = classes.where("kept").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source comes near its share of the corpus."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    """Repeat or leave out documents so that every source comes near its share of the corpus.
+
+    Documents are told apart by id, source and text; repeated rows are drawn together. Texts without
+    words are left out.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
+    sized = keyed.select(F.col("_key").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     taken = mix_sources(sized, run_dir(spark, "pipeline_mixing")).where("taken > 0")
-    copies = taken.select("doc_id", F.expr("cast(taken div size AS int)").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    copies = taken.groupBy(F.col("doc_id").alias("_key")).agg(F.expr("cast(max(taken div size) AS int)").alias("_copies"))
+    repeated = keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return repeated.select(docs.columns)
 
 
