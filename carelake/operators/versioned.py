@@ -12,6 +12,8 @@ Iceberg) is installed, it should replace this class; neither ships with plain Sp
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from carelake.operators.packed_tables import latest_versions
 from carelake.sources.sinks import read_if_present
 
-_LOG_SCHEMA = T.StructType([T.StructField("snapshot", T.LongType(), False)])
+_LOG_SCHEMA = T.StructType([T.StructField("snapshot", T.LongType()), T.StructField("folder", T.StringType())])
 
 
 class CurrentStateTable:
@@ -34,29 +36,28 @@ class CurrentStateTable:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def _snapshot_path(self, n: int) -> str:
-        return f"{self.root}/snapshot={n}"
-
-    def current_snapshot(self, spark: SparkSession) -> int | None:
+    def current_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        """Number and folder of the snapshot that readers see."""
         log = read_if_present(spark, self._log, _LOG_SCHEMA)
-        if log is None:
-            return None
-        latest = log.agg(F.max("snapshot")).first()[0]
-        return None if latest is None else int(latest)
+        return None if log is None else log.agg(F.max(F.struct("snapshot", "folder"))).first()[0]
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        n = self.current_snapshot(spark)
-        if n is None:
+        current = self.current_snapshot(spark)
+        if current is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(self._snapshot_path(n))
+        return reader.parquet(f"{self.root}/{current[1]}")
 
     def merge(self, spark: SparkSession, batch: DataFrame) -> int:
-        """Merge ``batch`` into the state; returns the new snapshot number."""
-        n = self.current_snapshot(spark)
-        combined = batch if n is None else self.read(spark, batch.schema).select(*batch.columns).unionByName(batch)
+        """Merge ``batch`` into the state; returns the new snapshot number.
+
+        Every attempt writes a folder of its own, so one that stopped halfway is no obstacle.
+        """
+        current = self.current_snapshot(spark)
+        combined = batch if current is None else self.read(spark, batch.schema).select(*batch.columns).unionByName(batch)
         merged = latest_versions(combined, key=self.key, version=self.version)
-        new = 0 if n is None else n + 1
-        merged.write.mode("errorifexists").parquet(self._snapshot_path(new))
-        spark.createDataFrame([(new,)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        new = 0 if current is None else current[0] + 1
+        folder = f"snapshot-{new}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        spark.createDataFrame([(new, folder)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
         return new

@@ -19,7 +19,7 @@ from carelake.plans.common import ONCOLOGY_TYPES, table
 from carelake.plans.watermarks import HighWaterMark
 from carelake.sources import sinks
 from carelake.sources.query_scan import query_scan
-from carelake.workspace import run_dir
+from carelake.workspace import job_dir, run_dir
 
 TREATMENT_EXTRACT_IDS = (42, 43)  # encounter ids kept by the general-oncology treatment extract
 DEFAULT_MARK = dt.datetime(2024, 7, 1)
@@ -52,14 +52,15 @@ def lung_cancer_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return obs_ops.observation_extract(table(spark, base_dir, "obs"), table(spark, base_dir, "encounters"))
 
 
-def incremental_observation_extract(spark: SparkSession, base_dir: str, default_mark: dt.datetime = DEFAULT_MARK) -> DataFrame:
-    """Extract observations entered after the stored high-water mark, then advance it.
+def incremental_observation_extract(spark: SparkSession, base_dir: str, default_mark: dt.datetime = DEFAULT_MARK, target: str | None = None) -> DataFrame:
+    """Extract observations entered after the high-water mark stored in ``target``, then advance it.
 
     Each run appends its rows to the extract table as its own ``load_id`` partition, written
-    once; the new mark is the greatest entry time in that partition and is stored only after
-    the append has committed, so a failed run is simply repeated from the old mark.
+    once; the new mark is the greatest entry time in that partition and is stored, with the
+    partition's name, only after the append has committed. A failed run is repeated from the old
+    mark, and ``extracted_rows`` leaves out what it may have written. Returns this run's rows.
     """
-    root = run_dir(spark, "incremental_observation_extract")
+    root = job_dir(spark, "incremental_observation_extract", target)
     return incremental_extract(spark, table(spark, base_dir, "obs"), table(spark, base_dir, "encounters"), root, default_mark)
 
 
@@ -75,10 +76,16 @@ def incremental_extract(spark: SparkSession, obs: DataFrame, encounters: DataFra
     batch = sinks.read_partition(spark, f"{target}/load_id={load_id}", extract)
     new_mark = batch.agg(F.max("date_created")).first()[0]
     if new_mark is not None:
-        mark.write(spark, new_mark)
+        mark.write(spark, new_mark, load_id)
     return batch
 
 
+def extracted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The extract table kept under ``root``: the rows of all finished incremental runs."""
+    finished = HighWaterMark(f"{root}/_mark").loads(spark)
+    return spark.read.parquet(f"{root}/extract").join(finished, "load_id", "left_semi").drop("load_id")
+
+
 def source_query_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the oncology-encounter selection in the source and read it in key ranges."""
     return query_scan(

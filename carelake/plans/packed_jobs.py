@@ -16,7 +16,7 @@ from carelake.operators import observations as obs_ops
 from carelake.operators import packed_tables
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
 from carelake.sources import sinks
-from carelake.workspace import run_dir
+from carelake.workspace import job_dir, run_dir
 
 FLAG_CONCEPT, FLAG_ANSWER = 1834, 1068  # current visit type recorded as answer 1068
 VALUES_CONCEPT = 1915  # free-text "other cancer" notes
@@ -115,11 +115,11 @@ def unknown_concepts_in_packed(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def flat_obs_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge packed extracts into a current-state table of each encounter's latest version."""
+def flat_obs_latest_version(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge packed extracts into the current-state table in ``target``: each encounter's latest version."""
     from carelake.operators.versioned import CurrentStateTable
 
-    state = CurrentStateTable(run_dir(spark, "flat_obs_latest_version"), key="encounter_id", version="date_created")
+    state = CurrentStateTable(job_dir(spark, "flat_obs_latest_version", target), key="encounter_id", version="date_created")
     flat = table(spark, base_dir, "flat_obs")
     state.merge(spark, flat)
     return state.read(spark, flat.schema).select(*flat.columns)

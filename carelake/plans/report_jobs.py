@@ -15,7 +15,7 @@ from carelake.operators.codebook import ReportDefinition
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
 from carelake.plans import loads
 from carelake.sources import sinks
-from carelake.workspace import run_dir
+from carelake.workspace import job_dir
 
 
 def _cohort(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,24 +27,24 @@ def oncology_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return packed_tables.oncology_report(_cohort(spark, base_dir), report_definition(spark, base_dir))
 
 
-def oncology_report_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decode the oncology cohort and append it to the report table; returns what was loaded."""
+def oncology_report_batch_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Decode the oncology cohort, append it to the report table in ``target`` and return that table."""
     report = oncology_report(spark, base_dir)
-    target = f"{run_dir(spark, 'oncology_report_batch_load')}/report"
-    loads.append_report(report, target)
-    return sinks.read_parquet_like(spark, target, report)
+    path = f"{job_dir(spark, 'oncology_report_batch_load', target)}/report"
+    loads.append_report(report, path)
+    return sinks.read_parquet_like(spark, path, report)
 
 
-def report_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def report_incremental_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load only oncology encounters not yet in the report table; safe to run again.
 
-    The report table's keys are ``loaded_encounters``; each encounter is loaded once, in its
+    Already loaded are the keys in ``loaded_encounters`` and in the report table in ``target``; each encounter is loaded once, in its
     latest version. Returns the rows appended by this run.
     """
     flat = table(spark, base_dir, "flat_obs")
     loaded = table(spark, base_dir, "loaded_encounters")
-    target = f"{run_dir(spark, 'report_incremental_load')}/report"
-    return loads.incremental_report_load(spark, flat, report_definition(spark, base_dir), target, loaded)
+    path = f"{job_dir(spark, 'report_incremental_load', target)}/report"
+    return loads.incremental_report_load(spark, flat, report_definition(spark, base_dir), path, loaded)
 
 
 def codebook_rule_hits(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.sources.sinks import read_if_present
 
-_SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType(), False)])
+_SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType()), T.StructField("load_id", T.StringType())])
 
 
 class HighWaterMark:
-    """Marks are appended to a small Parquet log; the current mark is the greatest one."""
+    """Marks are appended to a small Parquet log, each with the load that reached it.
+
+    The current mark is the greatest one. A load without a mark was stopped before it finished.
+    """
 
     def __init__(self, path: str):
         self.path = path
@@ -24,5 +27,10 @@ class HighWaterMark:
         value = None if marks is None else marks.agg(F.max("mark")).first()[0]
         return default if value is None else value
 
-    def write(self, spark: SparkSession, mark: dt.datetime) -> None:
-        spark.createDataFrame([(mark,)], _SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def loads(self, spark: SparkSession) -> DataFrame:
+        """``load_id`` of every finished load."""
+        marks = read_if_present(spark, self.path, _SCHEMA)
+        return (spark.createDataFrame([], _SCHEMA) if marks is None else marks).select("load_id").distinct()
+
+    def write(self, spark: SparkSession, mark: dt.datetime, load_id: str) -> None:
+        spark.createDataFrame([(mark, load_id)], _SCHEMA).coalesce(1).write.mode("append").parquet(self.path)

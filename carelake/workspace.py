@@ -30,6 +30,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/carelake/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, target: str | None) -> str:
+    """Where ``job`` keeps its table and progress: ``target``, or a fresh folder when none is named."""
+    return target.rstrip("/") if target else run_dir(spark, job)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
