@@ -67,20 +67,27 @@ def _boundary(rows: DataFrame, level: int) -> DataFrame:
     return ends.where("_end > _left").groupBy("_group").agg(F.min(F.struct("_cell", left)).alias("_b")).select("_group", "_b.*")
 
 
-def pareto_sample(rows: DataFrame) -> DataFrame:
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back, so that Spark knows its size when it plans joins with it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def pareto_sample(rows: DataFrame, folder: str) -> DataFrame:
     """Mark (``picked``) a sample of each ``_group`` whose total ``_size`` comes near its budget.
 
     ``rows`` has ``_chance`` (inclusion probability below 1), ``_u`` (a uniform number strictly
     between 0 and 1) and ``_left`` (the group's budget, the same on all its rows). Rows enter in
     ascending order of odds(u) / odds(chance) while they fit; then one more, the one whose size is
     closest to what is left, closes the group if that brings it nearer. Rows with chance 0 never
-    enter. ``rows`` is read several times, so pass a stored table.
+    enter. ``rows`` is read several times, so pass a stored table; where each group ends is kept under
+    ``folder``.
     """
     odds = F.col("_u") / (1 - F.col("_u")) * (1 - F.col("_chance")) / F.col("_chance")
     ranked = rows.withColumn("_rank", F.when(F.col("_chance") > 0, odds / (1 + odds)))
     near = ranked.where("_rank IS NOT NULL").select("_group", "_rank", "_size", "_left")
     for level in (1, 2):
-        last = _boundary(near, level)
+        last = _stored(_boundary(near, level), f"{folder}/cells_{level}")
         cell = F.floor(F.col("_rank") * CELLS**level)
         near = near.drop("_left").join(last, "_group").where(cell == F.col("_cell")).drop("_cell")
     running = Window.partitionBy("_group").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
@@ -89,14 +96,15 @@ def pareto_sample(rows: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_run") > F.col("_left"), F.col("_rank"))).alias("_cut"),
         (F.first("_left") - F.coalesce(F.max(F.when(F.col("_run") <= F.col("_left"), F.col("_run"))), F.lit(0))).alias("_rest"),
     )
-    marked = ranked.join(cuts, "_group", "left")
+    marked = ranked.join(_stored(cuts, f"{folder}/cuts"), "_group", "left")
     entered = F.col("_rank").isNotNull() & (F.col("_cut").isNull() | (F.col("_rank") < F.col("_cut")))
     marked = marked.withColumn("_entered", entered)
     miss = F.abs(F.col("_size") - F.col("_rest"))
     closing = marked.where("NOT _entered AND _rank IS NOT NULL").where(miss < F.col("_rest")).groupBy("_group").agg(
         F.min(F.struct(miss.alias("_miss"), "_rank")).alias("_c")
     )
-    marked = marked.join(closing.select("_group", F.col("_c._rank").alias("_closing")), "_group", "left")
+    closing = _stored(closing.select("_group", F.col("_c._rank").alias("_closing")), f"{folder}/closing")
+    marked = marked.join(closing, "_group", "left")
     picked = F.col("_entered") | F.coalesce(F.col("_rank") == F.col("_closing"), F.lit(False))
     return marked.withColumn("picked", picked).drop("_rank", "_cut", "_rest", "_entered", "_closing")
 
@@ -109,12 +117,9 @@ def mix_sources(sized: DataFrame, folder: str, weights: tuple[float, ...] = (5,
     a source like any other. Rows with equal ``doc_id`` are drawn together. The rows are stored
     under ``folder`` once and drawn from there; the same seed gives the same mix.
     """
-    spark = sized.sparkSession
-    sized.write.parquet(f"{folder}/sizes")
-    sized = spark.read.schema(sized.schema).parquet(f"{folder}/sizes")
+    sized = _stored(sized, f"{folder}/sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeat)
-    targets.write.parquet(f"{folder}/targets")
-    targets = spark.read.schema(targets.schema).parquet(f"{folder}/targets").withColumnRenamed("source", "_source")
+    targets = _stored(targets, f"{folder}/targets").withColumnRenamed("source", "_source")
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     copies = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size"), 12)).otherwise(0.0)
     rows = rows.withColumn("_whole", F.floor(copies)).select(
@@ -126,7 +131,7 @@ def mix_sources(sized: DataFrame, folder: str, weights: tuple[float, ...] = (5,
         uniform(seed, "doc_id").alias("_u"),
     )
     taken = F.col("size") * (F.col("_whole") + F.col("picked").cast("long"))
-    return pareto_sample(rows).select(*sized.columns, "source_size", "target", taken.alias("taken"))
+    return pareto_sample(rows, folder).select(*sized.columns, "source_size", "target", taken.alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
