@@ -1,8 +1,8 @@
 """Token ids of whole texts, encoding each distinct word once.
 
 A pre-tokenizer never joins characters across the boundary between a printable character and a
-following space, so a text can be cut there and its pieces encoded on their own with the same
-result. Most pieces repeat, so only distinct ones reach the tokenizer.
+following space, or between a letter and a following mark such as a comma, so a text can be cut
+there and its pieces encoded on their own with the same result. Most pieces repeat, so only distinct ones reach the tokenizer.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ import pyarrow as pa
 
 from carelake.llm.arrow_text import binary_array, flat_text, ranges
 
+LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
+#: ASCII marks, but for the apostrophe, which may belong to the letters after it.
+MARK = np.array([0x20 < b < 0x7F and not chr(b).isalnum() and b != 0x27 for b in range(256)])
+
 #: Distinct pieces remembered between batches; the memory is dropped and refilled beyond it.
 REMEMBERED = 1_000_000
 
@@ -25,7 +29,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Piece boundaries: text starts, and spaces right after a printable non-space character.
+    """Piece boundaries: text starts, spaces after a printable character, marks after an ASCII letter.
 
     After a non-ASCII byte only two-byte letters (U+00C0 and up) allow a cut, as longer sequences
     include Unicode spaces, which belong to the following run of white space.
@@ -36,6 +40,7 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     lead = np.zeros(len(before), bool)
     lead[1:] = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     cut[1:] &= printable | ((before >= 0x80) & lead)
+    cut[1:] |= LETTER[before] & MARK[data[1:]]
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
