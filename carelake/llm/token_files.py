@@ -164,7 +164,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     # one row per file, so the running total over files is a small table
     before = F.coalesce(F.sum("n_ids").over(Window.orderBy("first_doc_id", "file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = manifest.select("file", before.alias("before"))
-    return files.repartition(F.col("file")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # a given number of partitions is kept, where Spark would merge these few bytes into one task
+    return files.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
