@@ -21,7 +21,8 @@ WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-SLICE_BYTES = 8 << 20
+#: Text bytes handled at a time; work arrays take some 30 times as much memory.
+SLICE_BYTES = 2 << 20
 
 #: Odd factors for the bytes of a word by their place.
 LETTERS = np.random.default_rng(20).integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)

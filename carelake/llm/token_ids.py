@@ -19,8 +19,8 @@ LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
 #: ASCII marks, but for the apostrophe, which may belong to the letters after it.
 MARK = np.array([0x20 < b < 0x7F and not chr(b).isalnum() and b != 0x27 for b in range(256)])
 
-#: Distinct pieces remembered between batches; the memory is dropped and refilled beyond it.
-REMEMBERED = 1_000_000
+#: Distinct pieces remembered between batches; beyond it, only those that came up again stay.
+REMEMBERED = 400_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,17 +54,25 @@ class TokenEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.index: dict[bytes, int] = {}
         self.ids = [np.empty(0, np.uint32)]
         self.lengths = [np.empty(0, np.int64)]
+        self.again = np.empty(0, bool)
+
+    def _forget(self) -> None:
+        """Keep the pieces met in more than one batch since the last time, as most others never return."""
+        kept = np.flatnonzero(self.again)
+        lengths, pieces = self.lengths[0], list(self.index)
+        self.index = {pieces[k]: i for i, k in enumerate(kept.tolist())}
+        self.ids = [self.ids[0][ranges((np.cumsum(lengths) - lengths)[kept], lengths[kept])]]
+        self.lengths = [lengths[kept]]
+        self.again = np.zeros(len(kept), bool)
 
     def _places(self, pieces: list[bytes]) -> np.ndarray:
         """The remembered number of each distinct piece, after encoding those not seen before."""
         if len(self.index) > REMEMBERED:
             self._forget()
+        known = len(self.index)
         new = [p for p in pieces if p not in self.index]
         if new:
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
@@ -75,7 +83,10 @@ class TokenEncoder:
                 self.lengths.append(lengths)
                 self.ids.append(np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum())))
             self.ids, self.lengths = [np.concatenate(self.ids)], [np.concatenate(self.lengths)]
-        return np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+            self.again = np.append(self.again, np.zeros(len(new), bool))
+        places = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+        self.again[places[places < known]] = True
+        return places
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each text closed by ``end_id``, and each text's id count.

@@ -8,9 +8,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from carelake.llm import token_ids
 from carelake.llm.language_id import learn_languages, predict_language
 from carelake.llm.license_scan import license_spans
 from carelake.llm.mixing import mix_sources
@@ -85,6 +87,18 @@ def test_token_files_of_an_empty_table(documents, tmp_path):
     assert read_token_files(manifest).count() == 0
 
 
+def test_encoder_forgets_pieces_without_changing_ids(monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED", 20)
+    encoder = token_ids.TokenEncoder(tokenizer_path("word_bpe_49k.json"))
+    for i in range(12):
+        texts = [f"word{i * j} again, and Again {j}" for j in range(8)] + [None]
+        ids, counts = encoder.encode(pa.array(texts), 0)
+        wanted = [ids_of("word_bpe_49k.json", t) for t in texts]
+        assert ids.tolist() == [i for own in wanted for i in own]
+        assert counts.tolist() == [len(own) for own in wanted]
+        assert len(encoder.index) < 60
+
+
 def test_packing_keeps_every_piece_whole(spark, documents):
     pieces = token_pieces(documents, tokenizer_path("word_bpe_49k.json"), 64).drop("ids").persist()
     rows = pack_sequences(pieces, 64).collect()
