@@ -1,69 +1,53 @@
 """Resolve parent links (observation groups) to their top-level root by pointer doubling.
 
-Each row points to its parent through ``value_group_id``. Every round replaces a row's
-pointer by its pointer's pointer, so a chain of length ``L`` resolves in about ``log2 L``
-rounds of two joins each, whatever the nesting depth. A chain that reaches a missing row is
-broken; a chain that loops never reaches a root, which shows as a depth beyond the number of
-linked rows and is marked broken as well. Each round's state is checkpointed to shared
-storage, so a lost executor recomputes one round, not all of them.
+Each row points to its parent through ``value_group_id``. Every round replaces an unresolved
+row's pointer by its pointer's pointer, so a chain of length ``L`` resolves in about ``log2 L``
+rounds, whatever the nesting depth. Only unresolved rows are carried on, and only rows that are
+themselves parents are looked up. Every round resolves something as long as any chain has an end,
+so what is left when a round resolves nothing runs in a circle. Each round is checkpointed to
+shared storage, so a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.workspace import cut_lineage
 
-OPEN, ROOT, BROKEN = 0, 1, 2
-
 
 def resolve_roots(nodes: DataFrame, node: str = "obs_id", parent: str = "value_group_id") -> DataFrame:
     """``(node, root, depth, broken)`` for every node with a non-NULL parent.
 
     ``nodes`` holds one row per node id. ``root`` is the first node reached whose parent is
-    NULL, ``depth`` the number of links followed; both NULL when ``broken``.
+    NULL, ``depth`` the number of links followed; both NULL when ``broken``, that is when the chain
+    reaches a missing row or runs in a circle.
     """
-    base = nodes.select(F.col(node).alias("id"), F.col(parent).alias("parent"))
-    linked = base.where(F.col("parent").isNotNull())
-    # a pointer is always some row's parent, so only parents are ever looked up
-    parents = linked.select(F.col("parent").alias("id")).distinct()
-    base = cut_lineage(base.join(parents, "id", "left_semi"))
-    n_linked = linked.count()
-    state = cut_lineage(
-        linked.select("id", F.col("parent").alias("ptr"), F.lit(1).cast("long").alias("depth"), F.lit(OPEN).alias("status"))
-    )
-    while not state.where(F.col("status") == OPEN).isEmpty():
-        lookup = base.alias("b").join(
-            state.select(F.col("id").alias("sid"), F.col("ptr").alias("s_ptr"), F.col("depth").alias("s_depth"),
-                         F.col("status").alias("s_status")),
-            F.col("b.id") == F.col("sid"),
-            "left",
-        ).select(F.col("b.id").alias("lid"), F.col("b.parent").alias("l_parent"), "s_ptr", "s_depth", "s_status")
-        done = state.where(F.col("status") != OPEN)
-        open_ = state.where(F.col("status") == OPEN).join(lookup, F.col("ptr") == F.col("lid"), "left")
-        missing = F.col("lid").isNull()
-        at_root = F.col("l_parent").isNull()
-        new_status = (
-            F.when(missing, F.lit(BROKEN))
-            .when(at_root, F.lit(ROOT))
-            .when(F.col("s_status") == BROKEN, F.lit(BROKEN))
-            .when(F.col("s_status") == ROOT, F.lit(ROOT))
-            .otherwise(F.lit(OPEN))
-        )
-        new_ptr = F.when(missing | at_root, F.col("ptr")).otherwise(F.col("s_ptr"))
-        new_depth = F.when(missing | at_root, F.col("depth")).otherwise(F.col("depth") + F.col("s_depth"))
-        stepped = open_.select(
-            "id", new_ptr.alias("ptr"), new_depth.alias("depth"), new_status.alias("status")
-        ).withColumn(
-            "status",
-            F.when((F.col("status") == OPEN) & (F.col("depth") > F.lit(n_linked)), F.lit(BROKEN)).otherwise(F.col("status")),
-        )
-        state = cut_lineage(done.unionByName(stepped))
-    broken = F.col("status") == BROKEN
-    return state.select(
+    base = nodes.select(F.col(node).alias("id"), F.col(parent).alias("ptr"))
+    linked = base.where("ptr IS NOT NULL")
+    parents = cut_lineage(linked.select(F.col("ptr").alias("id")).distinct().withColumn("above", F.lit(True)))
+    # chains end at a parent without a parent, which is their root, or at one that is missing
+    ends = parents.join(base.withColumn("found", F.lit(True)), "id", "left").where("ptr IS NULL")
+    ends = ends.select("id", F.when(F.col("found"), F.col("id")).alias("root"), F.lit(0).cast("long").alias("depth"), "above")
+    resolved = [cut_lineage(ends)]
+    left = cut_lineage(linked.join(parents, "id", "left").withColumn("depth", F.lit(1).cast("long")))
+    while True:
+        known = reduce(DataFrame.unionByName, resolved).where("above")
+        known = known.select(F.col("id").alias("ptr"), "root", F.col("depth").alias("to_root"), F.lit(True).alias("known"))
+        steps = left.where("above").select(F.col("id").alias("ptr"), F.col("ptr").alias("next"), F.col("depth").alias("step"))
+        moved = cut_lineage(left.join(known, "ptr", "left").join(steps, "ptr", "left"))
+        left = moved.where("known IS NULL").select("id", F.col("next").alias("ptr"), "above", (F.col("depth") + F.col("step")).alias("depth"))
+        ended = moved.where("known")
+        if ended.isEmpty():
+            break
+        resolved.append(ended.select("id", "root", (F.col("depth") + F.col("to_root")).alias("depth"), "above"))
+    circular = left.select("id", F.lit(None).cast(left.schema["id"].dataType).alias("root"), "depth", "above")
+    rows = reduce(DataFrame.unionByName, resolved[1:], circular)
+    return rows.select(
         F.col("id").alias(node),
-        F.when(~broken, F.col("ptr")).alias("root"),
-        F.when(~broken, F.col("depth")).cast("int").alias("depth"),
-        broken.alias("broken"),
+        "root",
+        F.when(F.col("root").isNotNull(), F.col("depth")).cast("int").alias("depth"),
+        F.col("root").isNull().alias("broken"),
     )

@@ -96,7 +96,7 @@ def _walk(parents, start):
 
 def test_resolve_roots_equals_walk(spark):
     parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 1, 7: 99, 8: 7, 9: 10, 10: 9, 11: 9, 12: 12, 13: None, 14: 13}
-    for i in range(100, 160):  # a long chain
+    for i in range(100, 1100):  # a long chain
         parents[i] = i - 1 if i > 100 else 13
     df = spark.createDataFrame(list(parents.items()), "obs_id long, value_group_id long")
     got = {r.obs_id: (r.root, r.depth, r.broken) for r in resolve_roots(df).collect()}
