@@ -209,6 +209,18 @@ def decode_values(obs: Column | str, concept: int) -> Column:
     return F.when(F.size(vals) > 0, vals)
 
 
+def has_value(bodies: Column | str, concept: int) -> Column:
+    """True when one of the token bodies (``token_bodies``) belongs to ``concept``."""
+    return F.exists(_col(bodies), lambda piece: piece.startswith(f"{int(concept)}{EQ}"))
+
+
+def values_in(bodies: Column | str, concept: int) -> Column:
+    """``decode_values`` from token bodies, so that many columns share one split of the string."""
+    head = f"{int(concept)}{EQ}"
+    own = F.filter(_col(bodies), lambda piece: piece.startswith(head))
+    return F.when(has_value(bodies, concept), F.transform(own, lambda piece: F.substring(piece, len(head) + 1, F.length(piece))))
+
+
 def legacy_extract_values(obs: Column | str, concept: int) -> Column:
     """The earlier report format's extractor: a token counts only with ``## `` around it.
 

@@ -4,8 +4,7 @@ The codebook lists, per report column, the question it reads and, for coded colu
 answers in code order (``code`` 1..n, lower code wins). A report is one ``select`` of Column
 expressions built from it, so the definition must be known when the plan is built: the column
 list *is* the output schema. The codebook is a small, fixed dimension table (hundreds of rows),
-read once on the driver like a configuration file; ``max_rules`` guards that assumption so a
-wrong table cannot flood the driver or the plan.
+read once on the driver like a configuration file.
 """
 
 from __future__ import annotations
@@ -35,14 +34,14 @@ class ReportColumn:
     def coded(self) -> bool:
         return self.kind == CODED
 
-    def expr(self, obs: Column | str, legacy: bool = False) -> Column:
-        """The column's value for a packed string."""
+    def expr(self, obs: Column | str, legacy: bool = False, bodies: Column | str | None = None) -> Column:
+        """The column's value for a packed string; ``bodies`` may name its token bodies, split before."""
         if self.coded:
             return packed.decode_coded(obs, self.concept, self.rules)
         if legacy:
             o = F.col(obs) if isinstance(obs, str) else obs
             return F.when(packed.has_concept(o, self.concept), packed.legacy_render(packed.legacy_extract_values(o, self.concept)))
-        return packed.decode_values(obs, self.concept)
+        return packed.decode_values(obs, self.concept) if bodies is None else packed.values_in(bodies, self.concept)
 
 
 @dataclass(frozen=True)
@@ -65,8 +64,8 @@ class ReportDefinition:
                 return c
         raise KeyError(f"no report column named {name!r}")
 
-    def select_exprs(self, obs: Column | str = "obs", legacy: bool = False) -> list[Column]:
-        return [c.expr(obs, legacy).alias(c.name) for c in self.columns]
+    def select_exprs(self, obs: Column | str = "obs", legacy: bool = False, bodies: Column | str | None = None) -> list[Column]:
+        return [c.expr(obs, legacy, bodies).alias(c.name) for c in self.columns]
 
     def only(self, names: list[str]) -> "ReportDefinition":
         wanted = set(names)

@@ -99,10 +99,11 @@ def oncology_report(
 
     Columns: ``keys``, ``obs`` when ``keep_packed``, then the definition's columns in order. One
     projection, no shuffle. ``legacy`` reproduces the earlier report format's lossy lists,
-    rendered as ``[a, b]`` strings.
+    rendered as ``[a, b]`` strings. The free-value columns share one split of the string.
     """
     packed_col = [F.col("obs")] if keep_packed else []
-    return flat.select(*[F.col(k) for k in keys], *packed_col, *definition.select_exprs("obs", legacy))
+    split = flat.withColumn("_bodies", packed.token_bodies("obs"))
+    return split.select(*[F.col(k) for k in keys], *packed_col, *definition.select_exprs("obs", legacy, "_bodies"))
 
 
 def split_well_formed(flat: DataFrame) -> tuple[DataFrame, DataFrame]:

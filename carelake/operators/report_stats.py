@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions import packed
 from carelake.operators.codebook import ReportColumn, ReportDefinition
 
 
@@ -58,10 +59,11 @@ def rule_hits(cohort: DataFrame, definition: ReportDefinition) -> DataFrame:
 
 def fill_rates(cohort: DataFrame, definition: ReportDefinition) -> DataFrame:
     """Per report column: cohort rows and rows where the column is not NULL."""
-    aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.count(c.expr("obs")).alias(code_column_name(c)) for c in definition.columns
+    filled = [
+        F.count(c.expr("obs")) if c.coded else F.count_if(packed.has_value("_bodies", c.concept)) for c in definition.columns
     ]
-    one = cohort.agg(*aggs)
+    aggs = [n.alias(code_column_name(c)) for c, n in zip(definition.columns, filled, strict=True)]
+    one = cohort.withColumn("_bodies", packed.token_bodies("obs")).agg(F.count(F.lit(1)).alias("_n"), *aggs)
     return per_column_rows(
         one,
         [

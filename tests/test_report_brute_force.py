@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from carelake.operators import packed_tables
 from carelake.operators.codebook import ReportDefinition
 from carelake.plans import report_jobs
+from carelake.plans.common import report_definition
 from carelake.sources.tables import read_table
 from conftest import data_dir
 
@@ -75,8 +77,6 @@ def test_legacy_free_values_equal_python_regex(spark, dataset):
     rendered as '[a, b]', NULL when the question text does not occur."""
     import re
 
-    from carelake.operators import packed_tables
-
     base = data_dir(dataset)
     definition = ReportDefinition.from_codebook(read_table(spark, base, "codebook"))
     free = definition.only([c.name for c in definition.columns if not c.coded])
@@ -93,3 +93,11 @@ def test_legacy_free_values_equal_python_regex(spark, dataset):
         for r in flat.collect()
     )
     assert got == want
+
+
+def test_free_value_columns_share_one_split(spark):
+    base = data_dir("sf0.001")
+    definition = report_definition(spark, base)
+    free = definition.only([c.name for c in definition.columns if not c.coded])
+    report = packed_tables.oncology_report(read_table(spark, base, "flat_obs"), free)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
