@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.language_id import UNKNOWN, learn_languages, predict_language
+from carelake.llm.language_id import learn_languages, predict_language
 from carelake.llm.mixing import mix_sources, word_count
 from carelake.llm.ngram_join import similar_texts
 from carelake.llm.packing import pack_sequences, token_pieces
@@ -24,9 +24,9 @@ SEQUENCE = 2048
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any recognisable language: null texts and texts without a letter.
 
-    ``lang`` becomes the recognised language.
+    ``lang`` becomes the recognised language, ``und`` where no document is labelled to learn from.
     """
-    found = predict_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    found = predict_language(docs.where(F.col("text").rlike(r"\p{L}")), learn_languages(docs))
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

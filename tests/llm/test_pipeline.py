@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import keep_one_of_each_group, mix_to_targets
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group, mix_to_targets
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -32,6 +32,14 @@ def documents(spark):
     return spark.createDataFrame([(i, t, None, "s" if i else None, None) for i, t in texts], COLUMNS)
 
 
+def test_documents_stay_when_none_is_labelled(spark, documents):
+    odd = spark.createDataFrame([(8, "12 + 3 = 15", None, "s", None), (9, "né", None, "s", None)], COLUMNS)
+    kept = keep_known_languages(spark, documents.union(odd), "")
+    assert kept.columns == documents.columns
+    expected = [r["text"] for r in documents.collect() if r["text"]] + ["né"]
+    assert Counter((r["text"], r["lang"]) for r in kept.collect()) == Counter((text, "und") for text in expected)
+
+
 def test_one_document_of_each_group_stays(spark, documents):
     kept = keep_one_of_each_group(spark, documents, "")
     assert kept.columns == documents.columns
@@ -52,5 +60,6 @@ def test_mixing_repeats_rows_without_multiplying_them(spark, documents):
 
 
 def test_stages_take_empty_tables(spark, documents):
+    assert keep_known_languages(spark, documents.limit(0), "").isEmpty()
     assert keep_one_of_each_group(spark, documents.limit(0), "").isEmpty()
     assert mix_to_targets(spark, documents.limit(0), "").isEmpty()
