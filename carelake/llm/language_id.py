@@ -23,8 +23,10 @@ from carelake.llm.arrow_text import byte_grams, sums, text_slices, words
 
 #: Longest context in bytes.
 ORDER = 4
-#: Expected text bytes per language that the trees are learned from.
+#: Text bytes per language that the trees are learned from.
 SAMPLE_BYTES = 1_500_000
+#: Steps in which a sample grows to twice its size.
+STEPS = 16
 UNKNOWN = "und"
 
 
@@ -91,19 +93,31 @@ def _lowered(distinct: pa.Array) -> pa.Array:
     return pc.utf8_lower(distinct.cast(pa.string())).cast(pa.binary())
 
 
+def _place(key: str) -> Column:
+    """Where a row stands in the order that samples are taken in."""
+    return F.shiftrightunsigned(F.xxhash64(key), 1)
+
+
 def learn_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """Learn context trees from rows of ``doc_id``, ``text`` and ``lang``.
 
-    Each language is learned from a sample of whole documents, chosen by a hash of ``doc_id``, of
-    ``sample_bytes`` expected in all; smaller languages are used whole. Rows whose text or language
-    is null are left out.
+    Each language is learned from whole documents in order of a hash of ``doc_id``, taken until they
+    hold ``sample_bytes``: at least one document, and all of a smaller language. Rows whose text or
+    language is null are left out.
     """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = {lang: n for lang, n in rows.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()}
-    share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, sample_bytes / max(size, 1))).otherwise(share)
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang", _place("doc_id").alias("_place"))
+    # steps of the hash grow with it, so that a language of any size has few and each holds a small part of the sample
+    step = F.floor(F.log2(F.col("_place") + 1.0) * STEPS).alias("_step")
+    sizes = rows.groupBy("lang", step).agg(F.max("_place").alias("last"), F.sum(F.octet_length("text")).alias("size"))
+    last: dict[str, int] = {}
+    taken: dict[str, int] = {}
+    for lang, _, place, size in sorted(sizes.collect()):
+        if taken.get(lang, -1) < sample_bytes:
+            last[lang], taken[lang] = place, taken.get(lang, 0) + size
+    within = F.when(F.lit(False), F.lit(0))
+    for lang, place in last.items():
+        within = within.when(F.col("lang") == lang, F.lit(place))
+    sample = rows.where(F.col("_place") <= within)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):

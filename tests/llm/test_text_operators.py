@@ -177,6 +177,13 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert {r["lang_pred"] for r in predict_language(odd, learn_languages(documents.limit(0))).collect()} == {"und"}
 
 
+def test_languages_of_few_long_texts_are_learned(spark):
+    names = [f"lang{i:02}" for i in range(30)]
+    rows = [(i, f"word{i} " * 200, names[i % 30]) for i in range(120)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert learn_languages(documents, sample_bytes=500).languages == names
+
+
 def shingles(text: str | None) -> frozenset:
     found = lowered(text)
     return frozenset(tuple(found[i : i + 5]) for i in range(max(len(found) - 4, min(len(found), 1))))
