@@ -10,13 +10,17 @@ neighbour repeats it, and menus, adverts and the like go although their texts di
 from __future__ import annotations
 
 import html as entities
+import json
 import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.workspace import run_dir
+
 #: Comments, declarations, elements whose content is not text, and tags.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -38,6 +42,11 @@ CHROME_NAMES = re.compile(
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|post-?(?:body|content)|entry-?content|story|content)(?=$|[\s_-])", re.I)
 
 RESULT = ["page_id", "url", "text"]
+#: What is stored of a range: a row for each page, and one with ``lines`` for each run at an edge.
+RANGE = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "host": pa.string(), "range": pa.int32(), "run": pa.int64(), "lines": pa.string()}
+)
+EDGE = pa.schema({"range": pa.int32(), "run": pa.int64(), "text": pa.string()})
 BODY, MAIN, PART = 0, 1, 2  # plain text, text of an article, text of a menu, advert or the like
 
 
@@ -135,6 +144,85 @@ def main_text(lines: list[tuple[str, int, str]], others: list[list[tuple[str, in
     )
 
 
+def plain_lines(lines: list[tuple[str, int, str]]) -> list[tuple[str, int]]:
+    """What makes two pages equal: all lines but those of menus, adverts and the like."""
+    return [(text, kind) for text, kind, _ in lines if kind != PART]
+
+
+def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages with their ``html`` compressed, as all of them are sent between tasks."""
+    for batch in batches:
+        pages = [page and pa.compress(page, codec="zstd", asbytes=True) for page in batch.column("html").to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("html"), "html", pa.array(pages, pa.binary()))
+
+
+def _difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the pages of one range, and the runs at its edges.
+
+    A run holds pages of equal text and waits for the next different one. The neighbours of a range's
+    first two and last runs may lie in another range; where the text depends on them it is left null.
+    """
+    part = TaskContext.get().partitionId()
+    run: dict | None = None
+    first, count = None, 0
+
+    def settled(after: list, last: bool) -> Iterator[pa.RecordBatch]:
+        number, lines, before = run["number"], run["lines"], run["before"]
+        start = number if run["host"] == first else 3  # place among the runs of the range's first host
+        unknown = run["host"] and (last or start < 2) and any(kind == BODY for _, kind, _ in lines)
+        text = None if unknown else main_text(lines, [x for x in (before, after) if x])
+        rows = [{"page_id": i, "url": url, "text": text, "range": part, "run": number if unknown else None} for i, url in run["pages"]]
+        edge = [(number, lines)] if last or start < 3 else []
+        if last and before and (run["host"] != first or number > 3):
+            edge.append((number - 1, before))
+        if run["host"]:
+            rows += [{"host": run["host"], "range": part, "run": n, "lines": json.dumps(x)} for n, x in edge]
+        yield pa.RecordBatch.from_pylist(rows, RANGE)
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            page = row["html"] and pa.decompress(row["html"], row["_size"], codec="zstd", asbytes=True).decode(errors="replace")
+            lines = page_lines(page)
+            body = plain_lines(lines)
+            near = run and row["_host"] and row["_host"] == run["host"]
+            if near and body == run["body"]:
+                run["pages"].append((row["page_id"], row["url"]))
+                continue
+            if run:
+                yield from settled(lines if near else [], False)
+            else:
+                first = row["_host"]
+            before = run["lines"] if near else []
+            run = {"host": row["_host"], "number": count, "lines": lines, "body": body, "before": before, "pages": [(row["page_id"], row["url"])]}
+            count += 1
+    if run:
+        yield from settled([], True)
+
+
+def _join_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the runs at the edges of ranges, given together by host and in order."""
+    run: dict | None = None
+
+    def settled(after: list) -> pa.RecordBatch:
+        text = main_text(run["lines"], [x for x in (run["before"], after) if x])
+        return pa.RecordBatch.from_pylist([{"range": part, "run": number, "text": text} for part, number in run["places"]], EDGE)
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            place, lines = (row["range"], row["run"]), [tuple(x) for x in json.loads(row["lines"])]
+            near = run and row["host"] == run["host"]
+            if near and place[0] == run["places"][-1][0]:
+                near = place[1] == run["places"][-1][1] + 1  # runs inside a range are left out
+            elif near and plain_lines(lines) == plain_lines(run["lines"]):
+                run["places"].append(place)
+                continue
+            if run:
+                yield settled(lines if near else [])
+            run = {"host": row["host"], "lines": lines, "before": run["lines"] if near else [], "places": [place]}
+    if run:
+        yield settled([])
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page; ``pages`` has ``page_id``, ``url`` and ``html``.
 
@@ -142,38 +230,26 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages, and pages without main text, give an empty text. A page is compared with the pages before
     and after it in its host's URL order; neighbours of equal text say nothing about the template and
     are passed over. A page without such a neighbour is judged by its elements alone, and so are pages whose
-    URL is null. The rows are dealt out by range, so a host of any size is spread over tasks; at the
-    edge of a range the neighbour on the other side is not looked at.
+    URL is null. The rows are dealt out by range, so a host of any size is spread over tasks; the
+    texts are stored, and pages at the edges of ranges get theirs once both neighbours are known.
     """
-
-    def difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # ``run`` holds pages of equal text and waits for the next different one
-        run: dict | None = None
-
-        def settled(after: list) -> pa.RecordBatch:
-            ids, urls = zip(*run["pages"], strict=True)
-            text = main_text(run["lines"], [x for x in (run["before"], after) if x])
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array([text] * len(ids))], RESULT)
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                lines = page_lines(row["html"])
-                body = [(text, kind) for text, kind, _ in lines if kind != PART]
-                near = run and row["_host"] and row["_host"] == run["host"]
-                if near and body == run["body"]:
-                    run["pages"].append((row["page_id"], row["url"]))
-                    continue
-                if run:
-                    yield settled(lines if near else [])
-                run = {"host": row["_host"], "lines": lines, "body": body, "before": run["lines"] if near else [], "pages": [(row["page_id"], row["url"])]}
-        if run:
-            yield settled([])
-
+    spark = pages.sparkSession
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    rows = pages.select("page_id", "url", "html", host.alias("_host"), path.alias("_path"))
+    html = F.col("html").cast("binary")
+    rows = pages.select("page_id", "url", html.alias("html"), F.octet_length("html").alias("_size"), host.alias("_host"), path.alias("_path"))
+    rows = rows.mapInArrow(_compressed, rows.schema)
     order = ("_host", "_path", "page_id")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(difference, "page_id long, url string, text string")
+    folder = run_dir(spark, "page_text")
+    kind = "page_id long, url string, text string, host string, range int, run long, lines string"
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_difference, kind)
+    ranges.write.option("compression", "zstd").parquet(folder)
+    stored = spark.read.parquet(folder)
+    edges = stored.where("lines IS NOT NULL").select("host", "range", "run", "lines")
+    edges = edges.repartition("host").sortWithinPartitions("host", "range", "run")
+    texts = edges.mapInArrow(_join_edges, "range int, run long, text string")
+    found = stored.where("lines IS NULL AND run IS NOT NULL").drop("text").join(texts, ["range", "run"])
+    return stored.where("lines IS NULL AND run IS NULL").select(RESULT).union(found.select(RESULT))
 
 
 def extracted_pages(spark: SparkSession, base_dir: str) -> DataFrame:

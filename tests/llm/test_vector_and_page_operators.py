@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from carelake.llm.embedding_dedup import similar_vectors
 from carelake.llm.hamming_search import nearest_codes, sign_codes
@@ -65,7 +66,39 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(shared) == longest[-1][-1] and all(x in rest for x in shared)
 
 
-def test_main_text_of_pages(spark):
+@pytest.fixture
+def partitions(spark):
+    """Sets how many ranges the pages are dealt into, however few they are."""
+
+    def put(n: int) -> None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield put
+    put(8)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_text_is_the_same_in_any_number_of_ranges(spark, partitions):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(120):
+        host, story = "abc"[min(i // 30, 2)], rng.choice(["", *"xyz"])
+        shared = "".join(f"<div>{x}</div>" for x in rng.choice(["top", "side", "end"], 2))
+        menu = f"<div class='menu{rng.integers(2)}'><nav>{i}</nav></div>"
+        copies = 50 <= i < 75  # a run of equal pages that fills whole ranges
+        rows.append((i, f"http://{host}.example/{i:03}", f"{menu}<div>top</div>" if copies else f"{menu}{shared}<div>{story}</div>" * (i % 11 > 0)))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = []
+    for n in (1, 5, 16, 60):
+        partitions(n)
+        found.append({r["page_id"]: r["text"] for r in extract_main_text(pages).collect()})
+    assert len(found[0]) == 120 and len(set(found[0].values())) > 5
+    assert found[1] == found[0] and found[2] == found[0] and found[3] == found[0]
+
+
+@pytest.mark.parametrize("ranges", [1, 8])
+def test_main_text_of_pages(spark, partitions, ranges):
     template = "<div>Site name</div><div>{}</div><div>All rights reserved</div>"
     article = "<nav><a>Menu</a></nav><div class='ad'>Buy {}</div><article><h1>Caf&eacute;</h1><p>One <b>bold</b>\n word<p>Shared line</article><footer>x</footer>"
     rows = [
@@ -79,10 +112,8 @@ def test_main_text_of_pages(spark):
         (8, "http://c.example/", ""),
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    try:
-        found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    partitions(ranges)
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert extract_main_text(pages.limit(0)).isEmpty()
     text = "Café\nOne bold word\nShared line"
     assert found == {1: "First story", 2: "Second story", 3: "Second story", 4: text, 5: text, 6: "", 7: "alone & well", 8: ""}
