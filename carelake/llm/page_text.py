@@ -135,12 +135,15 @@ def shared_lines(keys: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, int, str]], others: list[list[tuple[str, int, str]]]) -> str:
-    """The page's text after deleting what it shares with other pages of its host."""
+    """The page's text after deleting what it shares with other pages of its host.
+
+    Beside an article, plain text stays only if there are other pages that it differs from.
+    """
     keys = [key for *_, key in lines]
     gone = set().union(*(shared_lines(keys, [key for *_, key in other]) for other in others))
     article = any(kind == MAIN for _, kind, _ in lines)
     return "\n".join(
-        text for i, (text, kind, _) in enumerate(lines) if kind == MAIN or (kind == BODY and not article and i not in gone)
+        text for i, (text, kind, _) in enumerate(lines) if kind == MAIN or (kind == BODY and (others or not article) and i not in gone)
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from carelake.llm.embedding_dedup import similar_vectors
 from carelake.llm.hamming_search import nearest_codes, sign_codes
-from carelake.llm.page_text import extract_main_text, shared_lines
+from carelake.llm.page_text import extract_main_text, main_text, page_lines, shared_lines
 
 ODD = [None, [], [0.0] * 16, [float("nan")] * 16, [None, *[1.0] * 15], [float("inf"), *[1.0] * 15], [1.0, 2.0]]
 
@@ -66,6 +66,12 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(shared) == longest[-1][-1] and all(x in rest for x in shared)
 
 
+def test_differencing_settles_text_beside_an_article():
+    one, two = (page_lines(f"<div>Site name</div><div>By {x}</div><article>Story {x}</article><nav>{x}</nav>") for x in ("Ann", "Bo"))
+    assert main_text(one, [two]) == "By Ann\nStory Ann"
+    assert main_text(one, []) == "Story Ann"
+
+
 @pytest.fixture
 def partitions(spark):
     """Sets how many ranges the pages are dealt into, however few they are."""
