@@ -43,10 +43,20 @@ PHRASES = (
     phrase("mit", "mit license"),
 )
 
+
+
+def gpl_header(version: int) -> Passage:
+    """The notice that the GPL asks for at the top of each file."""
+    key = f"gnu general public license as published by the free software foundation either version {version}"
+    return Passage(f"gpl-{version}.0", f"under the terms of the {key} of the license", key)
+
+
 #: Customary licence notices.
 PASSAGES = (
     Passage("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
     Passage("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
+    gpl_header(3),
+    gpl_header(2),
     Passage("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     Passage("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Passage("cc-by-nc", "licensed under cc by nc", "cc by nc"),

@@ -164,6 +164,17 @@ def test_license_phrases_stand_word_for_word(spark):
     assert "cc-by-nc" in {s["label"] for s in found[3]["spans"]}
 
 
+def test_gpl_file_headers_name_their_version(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+        " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    texts = [header.format("", 3), header.format("", 2), header.format("Lesser ", 3)]
+    found = license_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    labels = [{s["label"] for s in r["spans"]} for r in found]
+    assert labels[:2] == [{"gpl", "gpl-3.0"}, {"gpl", "gpl-2.0"}] and not {"gpl-2.0", "gpl-3.0"} & labels[2]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "eit"]}
     rng = np.random.default_rng(5)
