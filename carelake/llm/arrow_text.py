@@ -21,6 +21,9 @@ WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+#: Byte to the same byte.
+AS_IS = np.arange(256, dtype=np.uint8)
+
 #: Text bytes handled at a time; work arrays take some 30 times as much memory.
 SLICE_BYTES = 2 << 20
 
@@ -60,10 +63,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
-def words(column: pa.Array, between: np.ndarray = WHITE) -> tuple[pa.Array, np.ndarray]:
-    """All words of all texts as one binary array with A-Z lower-cased, and each text's word count.
+def words(column: pa.Array, between: np.ndarray = WHITE, case: np.ndarray = LOWER) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts as one binary array, and each text's word count.
 
-    A word is a run of bytes other than those that ``between`` marks.
+    A word is a run of bytes other than those that ``between`` marks. ``case`` maps its bytes, as a
+    rule to lower-case A-Z.
     """
     data, offsets = flat_text(column)
     if not len(data):
@@ -78,7 +82,7 @@ def words(column: pa.Array, between: np.ndarray = WHITE) -> tuple[pa.Array, np.n
     starts = np.append(kept[place] - 1, kept[-1])
     counts = np.diff(np.searchsorted(place, offsets))
     data = data[solid]
-    return binary_array(LOWER[data], starts), counts
+    return binary_array(case[data], starts), counts
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
