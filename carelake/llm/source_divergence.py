@@ -2,8 +2,8 @@
 
 Texts are counted in two steps. White space splits them into chunks, which are only counted; then
 every distinct chunk of the whole corpus is split into terms once, and its terms are joined back to
-the counts. As a document can hold a term in several chunks (``word``, ``word,``), counts keep the
-documents of each chunk, within slices of documents of bounded size.
+the counts. As a document can hold a term in several chunks (``word``, ``word,``), the documents of each
+chunk are kept, within slices of bounded size, until its terms are known.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.arrow_text import text_slices, words
+from carelake.llm.arrow_text import ranges, text_slices, words
 from carelake.workspace import run_dir
 
 #: A term is a run of ASCII letters and of characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Text bytes per slice of documents.
-SLICE = 12 << 20
+SLICE = 16 << 20
 
 #: Parts into which the whole of a source's word use is divided.
 WHOLE = 1_000_000_000
@@ -31,7 +31,34 @@ WHOLE = 1_000_000_000
 #: Added to every count.
 SMOOTH = 5
 
-_CHUNKS = "slice long, lang string, chunk string, docs array<int>, uses array<struct<source: string, n: bigint>>"
+_SLICES = (
+    "slice long, langs array<string>, sources array<string>, lang_of array<int>, source_of array<int>, "
+    "chunks array<string>, n_docs array<int>, docs array<int>, times array<int>"
+)
+_USES = pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())]))
+_FOUND = "lang string, term string, docs long, uses array<struct<source: string, n: bigint>>"
+
+
+def _count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per slice: its distinct chunks, and for each the documents that hold it and how often.
+
+    Documents are numbered within the slice; ``lang_of`` and ``source_of`` tell where each belongs.
+    """
+    first = TaskContext.get().partitionId() << 32
+    for i, batch in enumerate(text_slices(batches, "text", SLICE)):
+        found, counts = words(batch.column("text"))
+        if not len(found):
+            continue
+        coded = found.dictionary_encode()
+        doc = np.repeat(np.arange(len(counts)), counts)
+        pair, times = np.unique(coded.indices.to_numpy() * np.int64(len(counts)) + doc, return_counts=True)
+        chunk, doc = np.divmod(pair, len(counts))
+        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        row = [lang.dictionary, source.dictionary, lang.indices, source.indices, coded.dictionary.cast(pa.string())]
+        row += [pa.array(v.astype(np.int32)) for v in (np.bincount(chunk), doc, times)]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row]
+        names = ["slice", "langs", "sources", "lang_of", "source_of", "chunks", "n_docs", "docs", "times"]
+        yield pa.RecordBatch.from_arrays([pa.array([first + i]), *lists], names)
 
 
 def _runs(keys: np.ndarray) -> np.ndarray:
@@ -39,52 +66,48 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys)).astype(np.int32)
 
 
-def _chunk_rows(batch: pa.RecordBatch, number: int) -> pa.RecordBatch | None:
-    """Per language and chunk of a slice: the documents that hold it and its uses per source."""
-    found, counts = words(batch.column("text"))
-    if not len(found):
-        return None
-    coded = found.dictionary_encode()
-    chunk = coded.indices.to_numpy().astype(np.int64)
-    lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
-    lang_of, source_of = (c.indices.to_numpy().astype(np.int64) for c in (lang, source))
-    text = np.repeat(np.arange(len(counts)), counts)
-    n_chunks, n_texts, n_sources = len(coded.dictionary), len(counts), len(source.dictionary)
-    pair, times = np.unique((lang_of[text] * n_chunks + chunk) * n_texts + text, return_counts=True)
-    row, text = np.divmod(pair, n_texts)
-    at = _runs(row)
-    use, where = np.unique(row * n_sources + source_of[text], return_inverse=True)
-    uses = np.bincount(where, times).astype(np.int64)
-    struct = pa.StructArray.from_arrays([source.dictionary.take(pa.array(use % n_sources)), pa.array(uses)], ["source", "n"])
-    first = row[at[:-1]]
-    columns = [
-        pa.array(np.full(len(first), number)),
-        lang.dictionary.take(pa.array(first // n_chunks)),
-        coded.dictionary.take(pa.array(first % n_chunks)).cast(pa.string()),
-        pa.ListArray.from_arrays(pa.array(at), pa.array(text.astype(np.int32))),
-        pa.ListArray.from_arrays(pa.array(_runs(use // n_sources)), struct),
-    ]
-    return pa.RecordBatch.from_arrays(columns, ["slice", "lang", "chunk", "docs", "uses"])
-
+def _count_terms(part: pa.Table, terms: pa.Table) -> pa.Table:
+    """Per language and term of a slice: how many documents hold it, and its uses per source.
 
-def _count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 32
-    for i, batch in enumerate(text_slices(batches, "text", SLICE)):
-        rows = _chunk_rows(batch, first + i)
-        for start in range(0, rows.num_rows if rows else 0, 1 << 16):
-            yield rows.slice(start, 1 << 16)
+    ``terms`` has the terms of the slice's chunks: ``place`` of the chunk, ``term`` and ``times``.
+    """
+    if not len(terms):
+        return pa.table([pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), _USES)], ["lang", "term", "docs", "uses"])
+    langs, sources, lang_of, source_of, n_docs, docs, times = (
+        part[c].combine_chunks().flatten() for c in ("langs", "sources", "lang_of", "source_of", "n_docs", "docs", "times")
+    )
+    n_docs, place = n_docs.to_numpy().astype(np.int64), terms["place"].to_numpy()
+    at = ranges((np.cumsum(n_docs) - n_docs)[place], n_docs[place])
+    row = np.repeat(np.arange(len(place)), n_docs[place])
+    doc = docs.to_numpy()[at].astype(np.int64)
+    uses = times.to_numpy()[at] * terms["times"].to_numpy().astype(np.int64)[row]
+    coded = terms["term"].combine_chunks().dictionary_encode()
+    # language and term as one number
+    key = lang_of.to_numpy()[doc].astype(np.int64) * len(coded.dictionary) + coded.indices.to_numpy()[row]
+    holds = np.unique(key * len(lang_of) + doc) // len(lang_of)
+    use, where = np.unique(key * len(sources) + source_of.to_numpy()[doc], return_inverse=True)
+    by_source = pa.StructArray.from_arrays(
+        [sources.take(pa.array(use % len(sources))), pa.array(np.bincount(where, uses).astype(np.int64))], ["source", "n"]
+    )
+    at = _runs(holds)
+    lang, term = np.divmod(holds[at[:-1]], len(coded.dictionary))
+    columns = [langs.take(pa.array(lang)), coded.dictionary.take(pa.array(term)), pa.array(np.diff(at).astype(np.int64))]
+    lists = pa.ListArray.from_arrays(pa.array(_runs(use // len(sources))), by_source)
+    return pa.table([*columns, lists], ["lang", "term", "docs", "uses"])
 
 
 def term_counts(texts: DataFrame, folder: str, least: int) -> DataFrame:
     """Terms in at least ``least`` documents of their language, with their uses per source.
 
     ``texts`` has ``lang``, ``source`` and ``text``, none of them null. Returns ``lang``, ``term``,
-    ``docs`` and ``uses`` (array of ``source`` and ``n``).
+    ``docs`` and ``uses`` (array of ``source`` and ``n``). Only chunks travel as strings; the documents
+    that hold them stay packed by slice and meet the terms there.
     """
     spark = texts.sparkSession
-    texts.mapInArrow(_count_chunks, _CHUNKS).write.parquet(f"{folder}/chunks")
-    chunks = spark.read.parquet(f"{folder}/chunks")
-    distinct = chunks.groupBy("chunk").agg(F.sum(F.size("docs")).alias("at_most"))
+    texts.mapInArrow(_count_chunks, _SLICES).write.option("compression", "zstd").parquet(f"{folder}/slices")
+    chunks = spark.read.parquet(f"{folder}/slices").select("slice", F.posexplode(F.arrays_zip("chunks", "n_docs")).alias("place", "c"))
+    chunks = chunks.select("slice", "place", F.col("c.chunks").alias("chunk"), F.col("c.n_docs").alias("n_docs"))
+    distinct = chunks.groupBy("chunk").agg(F.sum("n_docs").alias("at_most"))
     split = distinct.select("chunk", "at_most", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)).alias("terms"))
     terms = split.select("chunk", "at_most", "terms", F.explode(F.array_distinct("terms")).alias("term"))
     terms = terms.select("chunk", "at_most", "term", F.expr("size(filter(terms, t -> t = term))").alias("times"))
@@ -92,11 +115,10 @@ def term_counts(texts: DataFrame, folder: str, least: int) -> DataFrame:
     terms = spark.read.parquet(f"{folder}/terms")
     # a term cannot be in more documents than its chunks are in altogether
     frequent = terms.groupBy("term").agg(F.sum("at_most").alias("at_most")).where(F.col("at_most") >= least)
-    terms = terms.drop("at_most").join(frequent.select("term"), "term", "left_semi")
-    found = chunks.join(terms, "chunk").groupBy("slice", "lang", "term").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).cast("long").alias("docs"),
-        F.flatten(F.collect_list(F.expr("transform(uses, u -> struct(u.source AS source, u.n * times AS n))"))).alias("uses"),
-    )
+    terms.drop("at_most").join(frequent.select("term"), "term", "left_semi").write.parquet(f"{folder}/frequent")
+    back = chunks.drop("n_docs").join(spark.read.parquet(f"{folder}/frequent"), "chunk").drop("chunk")
+    slices = spark.read.parquet(f"{folder}/slices").drop("chunks")
+    found = slices.groupBy("slice").cogroup(back.groupBy("slice")).applyInArrow(_count_terms, _FOUND)
     # the number of documents travels as the use of no source, so that one sum serves both
     both = found.select("lang", "term", F.inline(F.expr("array_append(uses, struct(cast(null AS string) AS source, docs AS n))")))
     summed = both.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
