@@ -33,12 +33,22 @@ SMOOTH = 5
 
 _SLICES = (
     "slice long, langs array<string>, sources array<string>, lang_of array<int>, source_of array<int>, "
-    "chunks array<string>, n_docs array<int>, docs array<int>, times array<int>"
+    "chunks array<string>, n_docs array<int>, docs binary, times binary"
 )
 _USES = pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())]))
 _FOUND = "lang string, term string, docs long, uses array<struct<source: string, n: bigint>>"
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Small numbers compressed, with equal places of their bytes side by side."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel().astype(np.int64)
+
+
 def _count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per slice: its distinct chunks, and for each the documents that hold it and how often.
 
@@ -55,10 +65,11 @@ def _count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         chunk, doc = np.divmod(pair, len(counts))
         lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
         row = [lang.dictionary, source.dictionary, lang.indices, source.indices, coded.dictionary.cast(pa.string())]
-        row += [pa.array(v.astype(np.int32)) for v in (np.bincount(chunk), doc, times)]
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row]
+        row.append(pa.array(np.bincount(chunk).astype(np.int32)))
+        columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row]
+        columns += [pa.array([_pack(np.diff(doc, prepend=0))]), pa.array([_pack(times)])]
         names = ["slice", "langs", "sources", "lang_of", "source_of", "chunks", "n_docs", "docs", "times"]
-        yield pa.RecordBatch.from_arrays([pa.array([first + i]), *lists], names)
+        yield pa.RecordBatch.from_arrays([pa.array([first + i]), *columns], names)
 
 
 def _runs(keys: np.ndarray) -> np.ndarray:
@@ -73,14 +84,15 @@ def _count_terms(part: pa.Table, terms: pa.Table) -> pa.Table:
     """
     if not len(terms):
         return pa.table([pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), _USES)], ["lang", "term", "docs", "uses"])
-    langs, sources, lang_of, source_of, n_docs, docs, times = (
-        part[c].combine_chunks().flatten() for c in ("langs", "sources", "lang_of", "source_of", "n_docs", "docs", "times")
+    langs, sources, lang_of, source_of, n_docs = (
+        part[c].combine_chunks().flatten() for c in ("langs", "sources", "lang_of", "source_of", "n_docs")
     )
     n_docs, place = n_docs.to_numpy().astype(np.int64), terms["place"].to_numpy()
+    docs, times = (_unpack(part[c][0].as_py(), n_docs.sum()) for c in ("docs", "times"))
     at = ranges((np.cumsum(n_docs) - n_docs)[place], n_docs[place])
     row = np.repeat(np.arange(len(place)), n_docs[place])
-    doc = docs.to_numpy()[at].astype(np.int64)
-    uses = times.to_numpy()[at] * terms["times"].to_numpy().astype(np.int64)[row]
+    doc = np.cumsum(docs)[at]
+    uses = times[at] * terms["times"].to_numpy().astype(np.int64)[row]
     coded = terms["term"].combine_chunks().dictionary_encode()
     # language and term as one number
     key = lang_of.to_numpy()[doc].astype(np.int64) * len(coded.dictionary) + coded.indices.to_numpy()[row]
@@ -119,7 +131,9 @@ def term_counts(texts: DataFrame, folder: str, least: int) -> DataFrame:
     back = chunks.drop("n_docs").join(spark.read.parquet(f"{folder}/frequent"), "chunk").drop("chunk")
     slices = spark.read.parquet(f"{folder}/slices").drop("chunks")
     found = slices.groupBy("slice").cogroup(back.groupBy("slice")).applyInArrow(_count_terms, _FOUND)
-    # the number of documents travels as the use of no source, so that one sum serves both
+    # a term's rows stay side by side, where they compress well and meet for both sums
+    found = found.repartition("lang", "term")
+    # the number of documents counts as the use of no source, so that one sum serves both
     both = found.select("lang", "term", F.inline(F.expr("array_append(uses, struct(cast(null AS string) AS source, docs AS n))")))
     summed = both.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
     whole = summed.groupBy("lang", "term").agg(
