@@ -23,7 +23,7 @@ from carelake.workspace import run_dir
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Text bytes per slice of documents.
-SLICE = 16 << 20
+SLICE = 20 << 20
 
 #: Parts into which the whole of a source's word use is divided.
 WHOLE = 1_000_000_000
