@@ -15,6 +15,9 @@ from carelake.plans import (
     model_jobs,
     orders_jobs,
     packed_jobs,
+    planning_jobs,
+    privacy_jobs,
+    registry_jobs,
     report_jobs,
     step_jobs,
     timeline_jobs,
@@ -87,6 +90,19 @@ JOBS: dict[str, Job] = {
     "weight_change_between_visits": timeline_jobs.weight_change_between_visits,
     "return_to_clinic_adherence": timeline_jobs.return_to_clinic_adherence,
     "loss_to_follow_up": timeline_jobs.loss_to_follow_up,
+    "orphan_observation_relink": timeline_jobs.orphan_observation_relink,
+    # the cancer registry and care over time
+    "cancer_registry_cases": registry_jobs.cancer_registry_cases,
+    "treatment_pathways": registry_jobs.treatment_pathways,
+    "treatment_delay": registry_jobs.treatment_delay,
+    "follow_up_survival": registry_jobs.follow_up_survival,
+    "drug_event_signals": registry_jobs.drug_event_signals,
+    # planning
+    "clinic_workload_forecast": planning_jobs.clinic_workload_forecast,
+    "late_entry_nowcast": planning_jobs.late_entry_nowcast,
+    # privacy
+    "deidentified_research_extract": privacy_jobs.deidentified_research_extract,
+    "patient_record_erasure": privacy_jobs.patient_record_erasure,
     # grouped observations
     "chemo_drug_orders": orders_jobs.chemo_drug_orders,
     "drug_dose_summary": orders_jobs.drug_dose_summary,
@@ -105,6 +121,7 @@ JOBS: dict[str, Job] = {
     "stream_dedupe_observations": stream_jobs.stream_dedupe_observations,
     "stream_observation_extract": stream_jobs.stream_observation_extract,
     "stream_oncology_report": stream_jobs.stream_oncology_report,
+    "stream_appointment_book": stream_jobs.stream_appointment_book,
     # models
     "missed_visit_risk_model": model_jobs.missed_visit_risk_model,
     "numeric_value_anomaly_model": model_jobs.numeric_value_anomaly_model,

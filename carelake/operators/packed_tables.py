@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import packed
@@ -88,6 +88,19 @@ def latest_versions(flat: DataFrame, key: str = "encounter_id", version: str = "
     return picked.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in flat.columns])
 
 
+def latest_decoded(flat: DataFrame, columns: dict[str, Column], types: Sequence[int]) -> DataFrame:
+    """Each encounter's latest version, if it has one of ``types``, with ``columns`` decoded from it.
+
+    Strings are decoded where they are read, so only the decoded values take part in the pick of the
+    latest version. Returns ``encounter_id, person_id, encounter_type, encounter_datetime,
+    date_created`` and ``columns``.
+    """
+    in_cohort = F.col("encounter_type").isin([int(t) for t in types])
+    keys = ("encounter_id", "person_id", "encounter_type", "encounter_datetime", "date_created")
+    decoded = flat.select(*keys, *[F.when(in_cohort, c).alias(name) for name, c in columns.items()])
+    return latest_versions(decoded).where(in_cohort)
+
+
 def oncology_report(
     flat: DataFrame,
     definition: ReportDefinition,

@@ -165,16 +165,16 @@ def report_vs_observations_reconciliation(spark: SparkSession, base_dir: str) ->
     return report_stats.sparse_agreement(a_long, b_long, compared, definition)
 
 
+def _latest_codes(spark: SparkSession, base_dir: str, names: tuple[str, ...]) -> DataFrame:
+    definition = report_definition(spark, base_dir)
+    columns = {name: definition.column(name).expr("obs") for name in names}
+    return packed_tables.latest_decoded(table(spark, base_dir, "flat_obs"), columns, ONCOLOGY_TYPES)
+
+
 def monthly_cancer_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Oncology encounters and patients per month and decoded cancer type."""
-    definition = report_definition(spark, base_dir)
-    latest = obs_ops.cohort_by_encounter_type(packed_tables.latest_versions(table(spark, base_dir, "flat_obs")), ONCOLOGY_TYPES)
-    decoded = latest.select(
-        F.trunc("encounter_datetime", "month").alias("month"),
-        definition.column("cancer_type").expr("obs").alias("cancer_type"),
-        "person_id",
-    )
-    return decoded.groupBy("month", "cancer_type").agg(
+    latest = _latest_codes(spark, base_dir, ("cancer_type",))
+    return latest.groupBy(F.trunc("encounter_datetime", "month").alias("month"), "cancer_type").agg(
         F.count(F.lit(1)).alias("n_encounters"), F.countDistinct("person_id").alias("n_patients")
     )
 
@@ -182,21 +182,15 @@ def monthly_cancer_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def patient_latest_cancer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each oncology patient's cancer type, stage and plan from their latest oncology encounter.
 
-    The per-patient pick is an aggregate (``max_by``), which combines map-side, so a patient
-    holding a large share of encounters does not land whole on one task.
+    The per-patient pick is an aggregate, which combines map-side, so a patient holding a large
+    share of encounters does not land whole on one task.
     """
-    definition = report_definition(spark, base_dir)
-    latest = obs_ops.cohort_by_encounter_type(packed_tables.latest_versions(table(spark, base_dir, "flat_obs")), ONCOLOGY_TYPES)
-    picked = latest.groupBy("person_id").agg(
-        F.max_by(
-            F.struct("encounter_id", "encounter_datetime", "obs"),
-            F.struct("encounter_datetime", "encounter_id"),
-        ).alias("r")
-    )
-    obs_col = F.col("r.obs")
+    names = ("cancer_type", "cancer_stage", "treatment_plan")
+    latest = _latest_codes(spark, base_dir, names)
+    picked = latest.groupBy("person_id").agg(F.max(F.struct("encounter_datetime", "encounter_id", *names)).alias("r"))
     return picked.select(
         "person_id",
         F.col("r.encounter_id").alias("last_encounter_id"),
         F.col("r.encounter_datetime").alias("last_encounter_datetime"),
-        *[definition.column(n).expr(obs_col).alias(n) for n in ("cancer_type", "cancer_stage", "treatment_plan")],
+        *[F.col(f"r.{n}").alias(n) for n in names],
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.sequence import day_bucket, sequence_scan
+from carelake.plans.extract_jobs import orphan_observations
 from carelake.plans.common import BODY_WEIGHT_CONCEPT, RETURN_DATE_CONCEPT, table
 
 EPISODE_GAP_DAYS = 180
@@ -203,3 +204,37 @@ def loss_to_follow_up(
         "patient_id", "last_visit", "last_scheduled",
         F.datediff(as_of_col, F.col("last_scheduled")).cast("int").alias("days_overdue"),
     )
+
+
+def orphan_observation_relink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every observation without an encounter, the patient's encounter nearest in time.
+
+    Encounters are first reduced to one per patient and moment (the smallest id). Two scans over the
+    patient's encounters and orphans, one forwards and one backwards in time, give each orphan the
+    last encounter at or before it and the first one at or after it; the nearer wins, the earlier one
+    on a tie. Only patients with orphans take part.
+    """
+    times = table(spark, base_dir, "obs").select("obs_id", "obs_datetime").dropDuplicates(["obs_id"])
+    orphans = orphan_observations(spark, base_dir).select("obs_id", "person_id").join(times, "obs_id")
+    probes = orphans.select(
+        F.col("person_id").alias("pid"), F.col("obs_datetime").alias("t"), "obs_id",
+        F.lit(None).cast("struct<at:timestamp_ntz,id:bigint>").alias("visit"),
+    )
+    moments = table(spark, base_dir, "encounters").where(F.col("patient_id").isNotNull()).groupBy(
+        F.col("patient_id").alias("pid"), F.col("encounter_datetime").alias("t")
+    ).agg(F.min("encounter_id").alias("id"))
+    visits = moments.join(orphans.select(F.col("person_id").alias("pid")).distinct(), "pid", "left_semi").select(
+        "pid", "t", F.lit(None).cast("bigint").alias("obs_id"), F.struct(F.col("t").alias("at"), "id").alias("visit")
+    )
+    bucket = day_bucket("t")
+    # encounters come before the orphans of their moment in the first scan, and after them in the second
+    order = ["t", F.col("obs_id").isNotNull(), F.coalesce("obs_id", "visit.id")]
+    before = sequence_scan(probes.unionByName(visits), "pid", order, bucket, fill_cols=["visit"])
+    before = before.withColumnRenamed("last_visit", "before")
+    both = sequence_scan(before, "pid", order, bucket, fill_cols=["visit"], descending=True).where(F.col("obs_id").isNotNull())
+    earlier, later = F.col("before.at"), F.col("last_visit.at")
+    nearest = F.when(later.isNull() | (F.col("t") - earlier <= later - F.col("t")), F.col("before")).otherwise(F.col("last_visit"))
+    return both.withColumn("nearest", nearest).select(
+        "obs_id", F.col("pid").alias("person_id"), F.col("t").alias("obs_datetime"),
+        F.col("nearest.id").alias("proposed_encounter_id"), F.col("nearest.at").alias("proposed_datetime"),
+    )

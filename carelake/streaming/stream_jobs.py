@@ -14,6 +14,7 @@ from carelake.operators import packed_tables
 from carelake.operators.codebook import ReportDefinition
 from carelake.sources.tables import read_table, table_glob
 from carelake.streaming import obs_streams
+from carelake.streaming.appointment_book import current_appointments, stream_appointments
 from carelake.streaming.report_stream import report_rows, stream_report_load
 from carelake.streaming.obs_streams import StreamPaths
 from carelake.workspace import job_dir
@@ -54,3 +55,10 @@ def stream_oncology_report(spark: SparkSession, base_dir: str, target: str | Non
         obs_ops.cohort_by_encounter_type(read_table(spark, base_dir, "flat_obs")), definition
     )
     return report_rows(spark, paths.output, like)
+
+
+def stream_appointment_book(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Each patient's current return date and whether they were seen since, kept by a stream."""
+    paths = _paths(spark, base_dir, "stream_appointment_book", target)
+    stream_appointments(spark, paths)
+    return current_appointments(spark, paths.output)
