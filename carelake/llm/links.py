@@ -19,19 +19,19 @@ from carelake.operators.components import connected
 LINK_SCHEMA = "id long, n_links long, root long"
 
 
-def block_units(rows: DataFrame, group: str, size: int) -> DataFrame:
+def block_units(rows: DataFrame, group: str, size: int, keep: bool = False) -> DataFrame:
     """Deal rows (``id``, ``group``, ...) out to units of at most about twice ``size`` rows.
 
     Adds ``_unit`` and ``_side``: rows of different sides are to be compared, and all rows of a unit
     whose rows are all on side 0. Groups of one row are left out. Rows of a unit come together and
-    in order of ``_unit``.
+    in order of ``_unit``. ``keep`` keeps the column ``group``.
     """
     blocks = rows.groupBy(group).count().where("count > 1").select(group, F.ceil(F.col("count") / size).alias("_blocks"))
     dealt = rows.join(blocks, group).withColumn("_block", F.pmod(F.xxhash64("id"), F.col("_blocks")))
     dealt = dealt.withColumn("_other", F.explode(F.expr("sequence(0L, _blocks - 1)")))
     unit = F.xxhash64(group, F.least("_block", "_other"), F.greatest("_block", "_other"))
     dealt = dealt.withColumn("_unit", unit).withColumn("_side", (F.col("_block") > F.col("_other")).cast("int"))
-    return dealt.drop(group, "_blocks", "_block", "_other").repartition("_unit").sortWithinPartitions("_unit")
+    return dealt.drop(*([] if keep else [group]), "_blocks", "_block", "_other").repartition("_unit").sortWithinPartitions("_unit")
 
 
 def consecutive(batches: Iterable[pa.RecordBatch], key: str = "_unit") -> Iterator[pa.Table]:

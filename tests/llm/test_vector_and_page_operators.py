@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from carelake.llm import embedding_dedup
 from carelake.llm.embedding_dedup import similar_vectors
 from carelake.llm.hamming_search import nearest_codes, sign_codes
 from carelake.llm.page_text import extract_main_text, main_text, page_lines, shared_lines
@@ -19,10 +20,12 @@ def vectors() -> list:
     return [*near.tolist(), *near[:20].tolist(), *(near[:5] * 3).tolist()]
 
 
-def test_similar_vectors_match_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("exact", [False, True])
+def test_similar_vectors_match_brute_force(spark, tmp_path, exact, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
     rows = [*vectors(), *ODD]
     table = spark.createDataFrame([(i, v, 7) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, id int")
-    found = {r["vec_id"]: r for r in similar_vectors(table, str(tmp_path)).collect()}
+    found = {r["vec_id"]: r for r in similar_vectors(table, str(tmp_path), exact=exact).collect()}
     unit = np.array(rows[: -len(ODD)])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
@@ -35,6 +38,27 @@ def test_similar_vectors_match_brute_force(spark, tmp_path):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (links, component, component == i)
 
 
+def test_nearly_all_similar_pairs_are_found(spark, tmp_path):
+    """Vectors in all directions, a tenth of them with a partner just above the threshold, and a dense group."""
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(9000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rng.normal(size=(900, 64))
+    aside -= (aside * rows[:900]).sum(axis=1, keepdims=True) * rows[:900]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    near = rng.uniform(0.9001, 0.92, (900, 1))
+    rows[900:1800] = near * rows[:900] + np.sqrt(1 - near**2) * aside
+    rows[6000:] = rows[6000] + rng.normal(size=(3000, 64)) / 40  # a third of all
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in similar_vectors(table, str(tmp_path)).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    own = np.array([found[i] for i in range(len(rows))])
+    assert (own <= links).all()
+    assert own[:1800].sum() >= 0.99 * links[:1800].sum() > 0
+    assert own.sum() >= 0.99 * links.sum()
+
+
 def test_nearest_codes_match_brute_force(spark):
     rows = vectors()
     table = spark.createDataFrame(list(enumerate([*rows, None, []])), "vec_id long, embedding array<double>")
