@@ -1,21 +1,23 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words. Documents of a source that is repeated get their
-certain whole copies; the rest of the target is a sample without replacement in which documents
-are ranked by random odds divided by inclusion odds and taken in that order until the words are
-used up. The place where a source's sample ends is found by narrowing a histogram of the ranks,
-so no source is ever sorted as a whole.
+Every source gets a target number of words. A document's expected number of copies follows the square
+root of its size. The whole copies in it are certain; the fractions are the chances in a sample without
+replacement, in which documents are ranked by random odds divided by inclusion odds and taken in that
+order as long as they fit. The places where a source's sample passes over a document are found by
+histograms of the ranks, so no source is ever sorted as a whole.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.workspace import run_dir
 
-#: Histogram cells per narrowing step.
-CELLS = 256
+#: Histogram cells into which ranks are counted.
+CELLS = 1 << 14
 
 #: One word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,59 +56,95 @@ def uniform(seed: int, *keys: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def _boundary(rows: DataFrame, level: int) -> DataFrame:
-    """Per group the histogram cell in which its budget ``_left`` runs out, and what is left there.
-
-    Cells are ``CELLS ** level`` equal parts of the rank's range. Groups whose rows all fit have none.
-    """
-    cells = rows.groupBy("_group", F.floor(F.col("_rank") * CELLS**level).alias("_cell")).agg(
-        F.sum("_size").alias("_sum"), F.first("_left").alias("_left")
-    )
-    ends = cells.withColumn("_end", F.sum("_sum").over(Window.partitionBy("_group").orderBy("_cell")))
-    left = (F.col("_left") - F.col("_end") + F.col("_sum")).alias("_left")
-    return ends.where("_end > _left").groupBy("_group").agg(F.min(F.struct("_cell", left)).alias("_b")).select("_group", "_b.*")
-
-
 def _stored(df: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back, so that Spark knows its size when it plans joins with it."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _next_stop(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """Where each group's sample stops next, and what is left of its budget there.
+
+    ``state`` has the rank ``_from`` up to which a group is settled and its budget ``_left``. Documents
+    behind it enter in order of rank unless they are larger than all that is left. ``_to`` is the rank of
+    the first that doesn't fit behind those before it; groups whose documents all fit get 2.
+    """
+    near = ranked.join(state.select("_group", "_from", "_left"), "_group").where("_rank > _from AND _size <= _left")
+    cell = F.floor(F.col("_rank") * CELLS)
+    cells = near.groupBy("_group", cell.alias("_cell")).agg(F.sum("_size").alias("_sum"), F.first("_left").alias("_left"))
+    ends = cells.withColumn("_end", F.sum("_sum").over(Window.partitionBy("_group").orderBy("_cell")))
+    full = ends.where("_end > _left").groupBy("_group").agg(F.min(F.struct("_cell", (F.col("_end") - F.col("_sum")).alias("_before"))).alias("_b"))
+    inside = near.join(full.select("_group", "_b.*"), "_group").where(cell == F.col("_cell"))
+    upto = F.sum("_size").over(Window.partitionBy("_group").orderBy("_rank"))  # equal ranks enter together
+    inside = inside.withColumn("_upto", F.col("_before") + upto)
+    stops = inside.groupBy("_group").agg(
+        F.min(F.when(F.col("_upto") > F.col("_left"), F.col("_rank"))).alias("_to"),
+        F.coalesce(F.max(F.when(F.col("_upto") <= F.col("_left"), F.col("_upto"))), F.first("_before")).alias("_used"),
+    )
+    totals = cells.groupBy("_group").agg(F.sum("_sum").alias("_total"))
+    used = F.coalesce("_used", "_total")
+    return totals.join(stops, "_group", "left").join(state.select("_group", "_left"), "_group").select(
+        "_group", F.coalesce("_to", F.lit(2.0)).alias("_to"), F.col("_left").alias("_most"), (F.col("_left") - used).alias("_left")
+    )
+
+
 def pareto_sample(rows: DataFrame, folder: str) -> DataFrame:
     """Mark (``picked``) a sample of each ``_group`` whose total ``_size`` comes near its budget.
 
     ``rows`` has ``_chance`` (inclusion probability below 1), ``_u`` (a uniform number strictly
     between 0 and 1) and ``_left`` (the group's budget, the same on all its rows). Rows enter in
-    ascending order of odds(u) / odds(chance) while they fit; then one more, the one whose size is
-    closest to what is left, closes the group if that brings it nearer. Rows with chance 0 never
-    enter. ``rows`` is read several times, so pass a stored table; where each group ends is kept under
-    ``folder``.
+    ascending order of odds(u) / odds(chance); those that don't fit are passed over, until none is
+    small enough. Then one more, the one whose size is closest to what is left, closes the group if
+    that brings it nearer. Rows with chance 0 never enter. Each pass over the table goes on to the
+    next row that doesn't fit; as what is left shrinks quickly, there are few. ``rows`` is read several
+    times, so pass a stored table; where each group stops is kept under ``folder``.
     """
     odds = F.col("_u") / (1 - F.col("_u")) * (1 - F.col("_chance")) / F.col("_chance")
     ranked = rows.withColumn("_rank", F.when(F.col("_chance") > 0, odds / (1 + odds)))
-    near = ranked.where("_rank IS NOT NULL").select("_group", "_rank", "_size", "_left")
-    for level in (1, 2):
-        last = _stored(_boundary(near, level), f"{folder}/cells_{level}")
-        cell = F.floor(F.col("_rank") * CELLS**level)
-        near = near.drop("_left").join(last, "_group").where(cell == F.col("_cell")).drop("_cell")
-    running = Window.partitionBy("_group").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
-    near = near.withColumn("_run", F.sum("_size").over(running))
-    cuts = near.groupBy("_group").agg(
-        F.min(F.when(F.col("_run") > F.col("_left"), F.col("_rank"))).alias("_cut"),
-        (F.first("_left") - F.coalesce(F.max(F.when(F.col("_run") <= F.col("_left"), F.col("_run"))), F.lit(0))).alias("_rest"),
+    near = _stored(ranked.where("_rank IS NOT NULL").select("_group", "_rank", "_size", "_left"), f"{folder}/ranks")
+    state = near.groupBy("_group").agg(F.first("_left").alias("_left"), F.lit(-1.0).alias("_from"))
+    near, stops = near.drop("_left"), []
+    while True:
+        stop = _stored(_next_stop(near, state), f"{folder}/stops_{len(stops)}")
+        if stop.isEmpty():
+            break
+        state = stop.select("_group", "_left", F.col("_to").alias("_from"))
+        stops.append(stop.withColumn("_from", F.lit(-1.0)) if not stops else stop.join(last, "_group"))
+        last = stop.select("_group", F.col("_to").alias("_from"))
+    if not stops:
+        return ranked.drop("_rank").withColumn("picked", F.lit(False))
+    spans = reduce(DataFrame.unionByName, stops).groupBy("_group").agg(
+        F.collect_list(F.struct("_from", "_to", "_most")).alias("_spans"), F.min("_left").alias("_rest")
     )
-    marked = ranked.join(_stored(cuts, f"{folder}/cuts"), "_group", "left")
-    entered = F.col("_rank").isNotNull() & (F.col("_cut").isNull() | (F.col("_rank") < F.col("_cut")))
+    marked = ranked.join(_stored(spans, f"{folder}/spans"), "_group", "left")
+    entered = F.coalesce(F.expr("exists(_spans, s -> _rank > s._from AND _rank < s._to AND _size <= s._most)"), F.lit(False))
     marked = marked.withColumn("_entered", entered)
-    miss = F.abs(F.col("_size") - F.col("_rest"))
-    closing = marked.where("NOT _entered AND _rank IS NOT NULL").where(miss < F.col("_rest")).groupBy("_group").agg(
+    rest = F.coalesce("_rest", F.col("_left"))
+    miss = F.abs(F.col("_size") - rest)
+    closing = marked.where("NOT _entered AND _rank IS NOT NULL").where(miss < rest).groupBy("_group").agg(
         F.min(F.struct(miss.alias("_miss"), "_rank")).alias("_c")
     )
     closing = _stored(closing.select("_group", F.col("_c._rank").alias("_closing")), f"{folder}/closing")
     marked = marked.join(closing, "_group", "left")
     picked = F.col("_entered") | F.coalesce(F.col("_rank") == F.col("_closing"), F.lit(False))
-    return marked.withColumn("picked", picked).drop("_rank", "_cut", "_rest", "_entered", "_closing")
+    return marked.withColumn("picked", picked).drop("_rank", "_spans", "_rest", "_entered", "_closing")
+
+
+def copy_rates(sized: DataFrame, targets: DataFrame, repeat: int) -> DataFrame:
+    """Per source the ``rate`` at which copies follow the root of a document's size.
+
+    With ``least(repeat, rate * sqrt(size))`` copies of each document, a source has its target size.
+    Documents above some size are repeated most; from the largest down, the first size that can do
+    with less settles the rate.
+    """
+    sizes = sized.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("_n"))
+    sizes = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+    order = Window.partitionBy("source").orderBy(F.col("size").desc())
+    above = F.coalesce(F.sum(F.col("size") * F.col("_n")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    below = F.sum(F.pow("size", F.lit(1.5)) * F.col("_n")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    rates = sizes.select("source", "size", ((F.col("target") - repeat * above) / below).alias("rate"))
+    fits = rates.where(F.col("rate") * F.sqrt("size") <= repeat)
+    return fits.groupBy(F.col("source").alias("_source")).agg(F.max_by("rate", "size").alias("rate"))
 
 
 def mix_sources(sized: DataFrame, folder: str, weights: tuple[float, ...] = (5, 2, 1), repeat: int = 3, seed: int = 17) -> DataFrame:
@@ -120,15 +158,16 @@ def mix_sources(sized: DataFrame, folder: str, weights: tuple[float, ...] = (5,
     sized = _stored(sized, f"{folder}/sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeat)
     targets = _stored(targets, f"{folder}/targets").withColumnRenamed("source", "_source")
+    rates = _stored(copy_rates(sized, targets, repeat), f"{folder}/rates").withColumnRenamed("_source", "_rated")
+    targets = targets.join(rates, F.col("_source").eqNullSafe(F.col("_rated")), "left").drop("_rated")
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    copies = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size"), 12)).otherwise(0.0)
-    rows = rows.withColumn("_whole", F.floor(copies)).select(
-        "*",
-        F.col("size").alias("_size"),
-        F.when(F.col("size") > 0, copies - F.col("_whole")).otherwise(0.0).alias("_chance"),
-        (F.col("target") - F.col("_whole") * F.col("source_size")).alias("_left"),
-        F.struct("source").alias("_group"),  # a struct joins null with null
-        uniform(seed, "doc_id").alias("_u"),
+    # a source without a rate repeats every document as often as it may
+    copies = F.round(F.least(F.coalesce(F.col("rate") * F.sqrt("size"), F.lit(float(repeat))), F.lit(float(repeat))), 9)
+    rows = rows.withColumn("_copies", F.when(F.col("size") > 0, copies).otherwise(0.0)).withColumn("_whole", F.floor("_copies"))
+    certain = rows.groupBy(F.struct("source").alias("_group")).agg((F.first("target") - F.sum(F.col("_whole") * F.col("size"))).alias("_left"))
+    certain = _stored(certain, f"{folder}/certain")
+    rows = rows.withColumn("_group", F.struct("source")).join(certain, "_group").select(  # a struct joins null with null
+        "*", F.col("size").alias("_size"), (F.col("_copies") - F.col("_whole")).alias("_chance"), uniform(seed, "doc_id").alias("_u")
     )
     taken = F.col("size") * (F.col("_whole") + F.col("picked").cast("long"))
     return pareto_sample(rows, folder).select(*sized.columns, "source_size", "target", taken.alias("taken"))

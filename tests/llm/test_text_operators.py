@@ -154,6 +154,25 @@ def test_mixing_stops_at_three_copies(spark, tmp_path):
     assert found[2]["target"] == pytest.approx(970)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_mixing_fills_the_target_beside_a_very_long_document(spark, tmp_path, seed):
+    rows = [(0, "a", 10_000), *[(i, "a", 50) for i in range(1, 201)], *[(1000 + i, "b", 100 + i) for i in range(200)]]
+    rows += [(2000, None, 7000), (2001, None, 900), (2002, None, 40)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    found = mix_sources(sized, str(tmp_path), seed=seed).collect()
+    for source, smallest in (("a", 50), ("b", 100), (None, 900)):
+        own = [r for r in found if r["source"] == source]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= smallest
+        assert all(r["taken"] <= 3 * r["size"] for r in own)
+
+
+def test_longer_documents_are_likelier_in_a_mix(spark, tmp_path):
+    rows = [(i, "ab"[i % 2], 400 if i % 4 > 1 else 100) for i in range(4000)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), str(tmp_path), weights=(5, 1)).collect()
+    share = {n: np.mean([r["taken"] > 0 for r in found if r["source"] == "b" and r["size"] == n]) for n in (100, 400)}
+    assert share[400] == pytest.approx(2 * share[100], rel=0.15)  # as the root of their size
+
+
 def test_license_phrases_stand_word_for_word(spark):
     texts = [None, "", "The MIT-License, the mit\nLicense; MIT licenses", "cc by cc by-nc 4.0: licensed under CC BY NC", "GNU General Public", "apache license"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
