@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from carelake.workspace import run_dir
 
-#: Comments, declarations, elements whose content is not text, and tags.
+#: Comments, declarations, elements whose content is not text, and tags. Quotes count only after ``=``.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<more>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<more>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
 INLINE = frozenset(
@@ -32,14 +32,21 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+WHOLE = frozenset(("html", "body"))
 CHROME = frozenset("nav header footer aside form menu dialog button head".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Whole class names, ids and roles of menus, adverts and the like, such as ``site-footer`` or ``cookie-banner``.
 CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|nav\w*|menu\w*|breadcrumbs?"
-    r"|sidebar|header|footer|comments?|replies|disqus|share|social|related|login|search|complementary|contentinfo)(?=$|[\s_-])",
-    re.I,
+    r"(?:(?:site|page|top|bottom|left|right|main|primary|secondary|global|mobile|google)[-_]+)?"
+    r"(?:ads?|advert\w*|sponsor\w*|promos?|promotions?|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|subscription"
+    r"|nav|navbar|navigation|menus?|breadcrumbs?|sidebar|header|footer|share|sharing|social|related|login|search|complementary|contentinfo)"
+    r"(?:[-_]+(?:bar|box|block|wrap|wrapper|container|area|list|links?|menu|nav|banner|notice|consent|items?|buttons?|form|icons?|section|panel"
+    r"|slot|unit|message|overlay|posts?|articles|media|top|bottom|left|right|\d+))*"
 )
-ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|post-?(?:body|content)|entry-?content|story|content)(?=$|[\s_-])", re.I)
+COMMENT_NAMES = re.compile(
+    r"(?:(?:reader|user|post|article)[-_]*)?(?:comments?|replies|disqus(?:[-_]thread)?|respond)(?:[-_]*(?:list|body|area|section|thread|form|wrapper|container|box|\d+))*"
+)
+ARTICLE_NAMES = re.compile(r"(?:(?:article|main|post|entry|story|page|blog)[-_]*)?(?:article|main|story|content|body|text)")
 
 RESULT = ["page_id", "url", "text"]
 #: What is stored of a range: a row for each page, and one with ``lines`` for each run at an edge.
@@ -47,13 +54,31 @@ RANGE = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "host": pa.string(), "range": pa.int32(), "run": pa.int64(), "lines": pa.string()}
 )
 EDGE = pa.schema({"range": pa.int32(), "run": pa.int64(), "text": pa.string()})
-BODY, MAIN, PART = 0, 1, 2  # plain text, text of an article, text of a menu, advert or the like
+BODY, MAIN, PART, COMMENTS = 0, 1, 2, 3  # plain text, text of an article, of a menu, advert or the like, of readers
+
+
+def _kind(name: str, names: list[str], around: int) -> int:
+    """What an element with these class names holds, inside an element of kind ``around``.
+
+    Elements that mark an article or the whole page count more than their class names, which often tell
+    what stands beside them. Nothing among readers' comments is part of the article.
+    """
+    if around == COMMENTS or (name not in WHOLE and any(map(COMMENT_NAMES.fullmatch, names))):
+        return COMMENTS
+    if name in ARTICLE:
+        return MAIN  # also inside a part that was never closed
+    if name in WHOLE or (name == "header" and around == MAIN):
+        return around
+    if name in CHROME or any(map(CHROME_NAMES.fullmatch, names)):
+        return PART
+    return MAIN if around == BODY and any(map(ARTICLE_NAMES.fullmatch, names)) else around
 
 
 def page_lines(page: str | None) -> list[tuple[str, int, str]]:
     """The page's blocks of text in order: text, kind, and a key that template lines share.
 
-    Character references are decoded, white space becomes one space and empty blocks are left out.
+    Character references are decoded, white space becomes one space and empty blocks are left out. A
+    line break (``<br>``) ends a block.
     The key of a part is the element path, as parts hold other texts on each page; all other lines
     have their text as key.
     """
@@ -66,7 +91,7 @@ def page_lines(page: str | None) -> list[tuple[str, int, str]]:
         text.clear()
         if line:
             _, kind, path = stack[-1]
-            lines.append((line, kind, path if kind == PART else line))
+            lines.append((line, min(kind, PART), path if kind >= PART else line))
 
     at, page = 0, page or ""
     for token in TOKEN.finditer(page):
@@ -86,14 +111,8 @@ def page_lines(page: str | None) -> list[tuple[str, int, str]]:
         if name == "p" and stack[-1][0] == "p":
             stack.pop()
         _, kind, path = stack[-1]
-        named = " ".join("".join(x) for x in NAMES.findall(token["more"]))
-        if CHROME_NAMES.search(named) or (name in CHROME and not (name == "header" and kind == MAIN)):
-            kind = PART
-        elif name in ARTICLE and "comment" not in path:
-            kind = MAIN  # also inside a part that was never closed
-        elif kind == BODY and ARTICLE_NAMES.search(named):
-            kind = MAIN
-        stack.append((name, kind, f"{path}/{name}.{named}" if len(path) < 500 else path))
+        names = " ".join("".join(x) for x in NAMES.findall(token["more"])).lower().split()
+        stack.append((name, _kind(name, names, kind), f"{path}/{name}.{'.'.join(names)}" if len(path) < 500 else path))
     text.append(page[at:])
     close()
     return lines

@@ -96,6 +96,30 @@ def test_differencing_settles_text_beside_an_article():
     assert main_text(one, []) == "Story Ann"
 
 
+STORY = "<h1>Title</h1><p>First part.</p><p>Second part.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body class="single comments-open"><article>{STORY}</article></body>',
+        f'<body class="single comments-open">{STORY}</body>',
+        f'<article class="post has-sidebar">{STORY}</article>',
+        f'<main class="content with-sidebar">{STORY}</main>',
+        f'<div class="site-header">Site</div><main id="main">{STORY}</main><div id="footer-widgets" class="site-footer">Imprint</div>',
+        f'<article><header class="entry-header"><h1>Title</h1></header><div class="entry-content"><p>First part.<div class="social-history">Second part.</div></div></article>',
+        f'<article>{STORY}<ul class="commentlist"><li><article class="comment">I disagree.</article></li></ul></article>',
+        f'<article>{STORY}</article>' + f'<div class="{"x" * 90}">' * 9 + '<section class="comments"><article>I disagree.</article></section>',
+        f"<article><a title='it's'></a>{STORY}</article>",
+        f'<article><a title="a > b" data-x=\'"\'></a>{STORY}</article>',
+        f'<div class="td-post-content entry-content">{STORY}</div><div class="related-posts"><p>More</div><div class="cookie-banner">Accept</div>',
+        f'<div role="navigation">Home</div><div class="story-body">{STORY}</div><div class="share_buttons">Share</div>',
+    ],
+)
+def test_articles_of_many_templates_are_whole(page):
+    assert main_text(page_lines(page), []) == "Title\nFirst part.\nSecond part."
+
+
 @pytest.fixture
 def partitions(spark):
     """Sets how many ranges the pages are dealt into, however few they are."""
