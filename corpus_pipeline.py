@@ -2,12 +2,12 @@
 
 Four stages run one after another. Each is a function ``(spark, docs, base_dir) -> DataFrame``; what it
 returns is written as Parquet and read again as the next stage's ``docs``. All but the last return
-the columns they were given.
+the columns they were given, whatever their names: a stage carries the whole row beside its own columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.language_id import learn_languages, predict_language
@@ -21,13 +21,23 @@ from carelake.workspace import run_dir
 SEQUENCE = 2048
 
 
+def _with_row(docs: DataFrame, *columns: Column) -> DataFrame:
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)
+
+
+def _rows(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The rows that ``_with_row`` packed, with some columns changed."""
+    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any recognisable language: null texts and texts without a letter.
 
     ``lang`` becomes the recognised language, ``und`` where no document is labelled to learn from.
     """
-    found = predict_language(docs.where(F.col("text").rlike(r"\p{L}")), learn_languages(docs))
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    lettered = _with_row(docs.where(F.col("text").rlike(r"\p{L}")), F.col("text"))
+    found = predict_language(lettered, learn_languages(docs.select("doc_id", "text", "lang")))
+    return _rows(found, docs, lang=F.col("lang_pred"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,10 +46,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     Documents are told apart by id and text, so a null or repeated id loses no text; of repeated
     rows one stays. Texts without words are similar to none.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    classes = similar_texts(keyed.select(F.col("_key").alias("doc_id"), "text"), run_dir(spark, "pipeline_join"))
-    kept = classes.where("kept").select(F.col("doc_id").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    keyed = _with_row(docs, F.xxhash64("doc_id", "text").alias("key"), F.col("text"))
+    classes = similar_texts(keyed.select(F.col("key").alias("doc_id"), "text"), run_dir(spark, "pipeline_join"))
+    kept = classes.where("kept").select(F.col("doc_id").alias("key"))
+    return _rows(keyed.drop("text").join(kept, "key", "left_semi").dropDuplicates(["key"]), docs)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,16 +58,20 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     Documents are told apart by id, source and text; repeated rows are drawn together. Texts without
     words are left out.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
-    sized = keyed.select(F.col("_key").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    key = F.xxhash64("doc_id", "source", "text").alias("key")
+    sized = docs.select(key.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     taken = mix_sources(sized, run_dir(spark, "pipeline_mixing")).where("taken > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("_key")).agg(F.expr("cast(max(taken div size) AS int)").alias("_copies"))
-    repeated = keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(docs.columns)
+    copies = taken.groupBy(F.col("doc_id").alias("key")).agg(F.expr("cast(max(taken div size) AS int)").alias("copies"))
+    repeated = _with_row(docs, key).join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return _rows(repeated, docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Encode the documents and pack them into sequences; one row per piece with its token ids."""
+    """Encode the documents and pack them into sequences; one row per piece with its token ids.
+
+    A null text counts as empty and gives one piece that holds only the end token; repeated rows are
+    packed as often as they stand there.
+    """
     folder = run_dir(spark, "pipeline_packing")
     token_pieces(docs, tokenizer_path("word_bpe_49k.json"), SEQUENCE).write.parquet(f"{folder}/pieces")
     return pack_sequences(spark.read.parquet(f"{folder}/pieces"), SEQUENCE)
