@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_known_languages, keep_one_of_each_group, mix_to_targets
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group, mix_to_targets, pack_documents, run
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -63,3 +64,27 @@ def test_stages_take_empty_tables(spark, documents):
     assert keep_known_languages(spark, documents.limit(0), "").isEmpty()
     assert keep_one_of_each_group(spark, documents.limit(0), "").isEmpty()
     assert mix_to_targets(spark, documents.limit(0), "").isEmpty()
+
+
+def test_any_column_names_pass_unchanged(spark, documents):
+    names = ["score", "lang_pred", "_key", "key", "row", "copies", "_text", "size", "a.b"]
+    odd = documents.where("text IS NOT NULL")
+    for i, name in enumerate(names):
+        odd = odd.withColumn(name, F.lit(i))
+    for stage in (keep_known_languages, keep_one_of_each_group, mix_to_targets):
+        kept = stage(spark, odd, "")
+        assert kept.columns == odd.columns
+        rows = kept.collect()
+        assert rows and all(list(r)[-len(names) :] == list(range(len(names))) for r in rows)
+
+
+def test_packing_holds_every_row(spark, documents):
+    packed = pack_documents(spark, documents, "").collect()
+    assert Counter(r["doc_id"] for r in packed) == Counter(r["doc_id"] for r in documents.collect())
+    assert sum(r["length"] == 1 for r in packed) == 2  # the null text and the empty one
+
+
+def test_all_stages_run_one_after_another(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = run(spark, str(tmp_path)).collect()
+    assert packed and {r["doc_id"] for r in packed} <= {1, 2, 3, 4, 5, None}
