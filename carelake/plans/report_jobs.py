@@ -85,7 +85,7 @@ def unmapped_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers recorded in the cohort for coded report questions that the codebook lacks.
 
     Tokens are matched to coded columns by exact concept text, then anti-joined with the
-    column's listed answers as text; both lookups are small, size-checked broadcasts.
+    column's listed answers as text; both lookups are as small as the codebook.
     """
     definition = report_definition(spark, base_dir)
     coded = definition.coded_columns
