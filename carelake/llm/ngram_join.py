@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -79,28 +80,33 @@ def text_signatures(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, id long, tokens array<int>")
 
 
-def chosen_paths(texts: DataFrame, runs: int) -> DataFrame:
+def chosen_paths(texts: DataFrame, runs: int, folder: str) -> DataFrame:
     """The buckets (``path``) in which each text (``id``, ``tokens``) meets others, with its tokens.
 
     Every run starts from a token of its own. Buckets of over ``BUCKET`` texts are split: each text
     follows ``CHILDREN`` tokens that the bucket samples. A bucket that a split hardly made smaller, or
-    that was split ``SPLITS`` times, is left as it is.
+    that was split ``SPLITS`` times, is left as it is. Each level's buckets are stored under ``folder``, so
+    that the next one starts from a table and not from all earlier steps.
     """
     first = [F.xxhash64(F.lit(run), F.element_at("tokens", 1 + run * (TOKENS // runs))) for run in range(runs)]
     paths = texts.select("id", F.explode(F.array(*first)).alias("path"), F.lit(None).cast("long").alias("above"))
-    done = None
+    done: list[DataFrame] = []
     for level in range(SPLITS + 1):
+        paths.write.parquet(f"{folder}/paths_{level}")
+        paths = texts.sparkSession.read.schema(paths.schema).parquet(f"{folder}/paths_{level}")
+        if level and paths.isEmpty():
+            break
         sizes = paths.groupBy("path").count().where("count > 1")
         met = paths.join(sizes, "path")
         ends = (F.col("count") <= BUCKET) | F.coalesce(F.col("count") > TOGETHER * F.col("above"), F.lit(False))
         small = met.where(ends | F.lit(level == SPLITS))
-        done = small.select("id", "path") if done is None else done.unionByName(small.select("id", "path"))
+        done.append(small.select("id", "path"))
         if level < SPLITS:
             large = met.where(~ends).join(texts.select("id", "tokens"), "id")
             picks = [F.pmod(F.xxhash64("path", F.lit(i)), F.lit(TOKENS)).cast("int") + 1 for i in range(CHILDREN)]
             children = [F.xxhash64("path", p, F.element_at("tokens", p)) for p in picks]
             paths = large.select("id", F.explode(F.array(*children)).alias("path"), F.col("count").alias("above"))
-    return done.join(texts.select("id", "tokens"), "id")
+    return reduce(DataFrame.unionByName, done).join(texts.select("id", "tokens"), "id")
 
 
 def _alike(paths: DataFrame, least: float) -> DataFrame:
@@ -165,7 +171,7 @@ def similar_texts(documents: DataFrame, folder: str, n: int = 5, least: float =
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     runs = math.ceil(math.log(1 - recall) / math.log(1 - least))
-    groups = connected(_alike(chosen_paths(texts, runs), least)).withColumnRenamed("root", "group")
+    groups = connected(_alike(chosen_paths(texts, runs, folder), least)).withColumnRenamed("root", "group")
     chosen = groups.join(texts.drop("tokens"), "id")
     whole = documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["id"])
 
