@@ -148,11 +148,12 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the learning sample
     names = [*documents.columns]
+    text_name = "text" if "text" in names else next(c for c in names if c.lower() == "text")
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for part in text_slices(batches, "_text"):
-            text = part.column("_text")
+        for part in text_slices(batches, text_name):
+            text = part.column(text_name)
             letters = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if model.languages:
                 found, counts = words(text)
@@ -163,13 +164,12 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 guess = np.where(letters, np.array(model.languages, object)[best], UNKNOWN)
             else:
                 guess, score = np.full(len(text), UNKNOWN, object), np.zeros(len(text))
-            columns = [part.column(i) for i in range(len(names))]
-            columns += [pa.array(guess, pa.string()), pa.array(np.where(letters, score, 0.0))]
+            columns = [*part.columns, pa.array(guess, pa.string()), pa.array(np.where(letters, score, 0.0))]
             yield pa.RecordBatch.from_arrays(columns, [*names, "lang_pred", "score"])
 
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
     schema = StructType([*documents.schema.fields, *added])
-    return documents.withColumn("_text", F.col("text")).mapInArrow(predict, schema)
+    return documents.mapInArrow(predict, schema)
 
 
 def crc_fold(key: Column, folds: int) -> Column:
