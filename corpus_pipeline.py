@@ -21,8 +21,8 @@ from carelake.workspace import run_dir
 SEQUENCE = 2048
 
 
-def _with_row(docs: DataFrame, *columns: Column) -> DataFrame:
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)
+def _with_row(docs: DataFrame, *columns: Column, without: str = "") -> DataFrame:
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != without]).alias("row"), *columns)
 
 
 def _rows(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
@@ -35,9 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     ``lang`` becomes the recognised language, ``und`` where no document is labelled to learn from.
     """
-    lettered = _with_row(docs.where(F.col("text").rlike(r"\p{L}")), F.col("text"))
+    # texts are sent to the recognition once, not in the row as well
+    lettered = _with_row(docs.where(F.col("text").rlike(r"\p{L}")), F.col("text"), without="text")
     found = predict_language(lettered, learn_languages(docs.select("doc_id", "text", "lang")))
-    return _rows(found, docs, lang=F.col("lang_pred"))
+    return _rows(found, docs, text=F.col("text"), lang=F.col("lang_pred"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
