@@ -52,7 +52,7 @@ def rule_hits(cohort: DataFrame, definition: ReportDefinition) -> DataFrame:
         "column_pos int, report_column string, code int, answer_id int",
     )
     return (
-        rules.join(F.broadcast(counts), ["column_pos", "code"], "left")
+        rules.join(counts, ["column_pos", "code"], "left")
         .select("column_pos", "report_column", "code", "answer_id", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
     )
 
@@ -79,32 +79,25 @@ def fill_rates(cohort: DataFrame, definition: ReportDefinition) -> DataFrame:
     )
 
 
-def code_changes(pairs: DataFrame, definition: ReportDefinition, first: str = "first_obs", last: str = "last_obs") -> DataFrame:
-    """Per row and coded column whose code differs between two packed strings (NULL-safe)."""
-    coded = definition.coded_columns
-    diffs = F.filter(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c.name).alias("report_column"),
-                    c.expr(first).alias("first_code"),
-                    c.expr(last).alias("last_code"),
-                )
-                for c in coded
-            ]
-        ),
-        lambda s: ~s["first_code"].eqNullSafe(s["last_code"]),
-    )
-    return pairs.select("encounter_id", F.inline(diffs))
+def code_array(definition: ReportDefinition, obs: str = "obs") -> Column:
+    """The codes of all coded columns of a packed string, in the definition's order."""
+    return F.array(*[c.expr(obs) for c in definition.coded_columns])
+
 
+def code_changes(pairs: DataFrame, definition: ReportDefinition) -> DataFrame:
+    """Per row and coded column whose code differs (NULL-safe) between ``first_codes`` and ``last_codes``."""
+    names = F.array(*[F.lit(c.name) for c in definition.coded_columns])
+    cells = F.arrays_zip(names, "first_codes", "last_codes").cast("array<struct<report_column: string, first_code: int, last_code: int>>")
+    differ = F.filter(cells, lambda s: ~s["first_code"].eqNullSafe(s["last_code"]))
+    return pairs.select("encounter_id", F.inline(differ))
 
-def codes_from_observations(obs: DataFrame, definition: ReportDefinition, prefix: str = "_b") -> DataFrame:
-    """Per encounter: each coded column's smallest code among its coded observations.
 
-    Observations are matched to rules on ``(concept_id, value_coded)`` against a broadcast of
-    the rule list (a few hundred rows, from the compiled definition), then reduced per encounter
-    with one ``min`` per column. Copies of an observation cannot change a minimum, so no
-    de-duplication shuffle is needed.
+def codes_from_observations(obs: DataFrame, definition: ReportDefinition) -> DataFrame:
+    """Per encounter with observations: each coded column's smallest code among them, NULL if none matches.
+
+    Observations are matched to the rule list (a few hundred rows, from the compiled definition) on
+    ``(concept_id, value_coded)``, then reduced per encounter with one ``min`` per column. Copies of an
+    observation cannot change a minimum, so no de-duplication shuffle is needed.
     """
     spark = obs.sparkSession
     coded = definition.coded_columns
@@ -112,11 +105,9 @@ def codes_from_observations(obs: DataFrame, definition: ReportDefinition, prefix
         [(c.concept, ans, c.pos, code) for c in coded for code, ans in c.rules if ans is not None],
         "concept_id int, value_coded int, column_pos int, code int",
     )
-    matched = obs.where(F.col("encounter_id").isNotNull() & F.col("value_coded").isNotNull()).select(
-        "encounter_id", "concept_id", "value_coded"
-    ).join(F.broadcast(rules), ["concept_id", "value_coded"])
-    return matched.groupBy("encounter_id").agg(
-        *[F.min(F.when(F.col("column_pos") == c.pos, F.col("code"))).alias(f"{prefix}{c.pos}") for c in coded]
+    known = obs.where(F.col("encounter_id").isNotNull()).select("encounter_id", "concept_id", "value_coded")
+    return known.join(rules, ["concept_id", "value_coded"], "left").groupBy("encounter_id").agg(
+        *[F.min(F.when(F.col("column_pos") == c.pos, F.col("code"))).alias(c.name) for c in coded]
     )
 
 
@@ -131,7 +122,7 @@ def codes_long(df: DataFrame, definition: ReportDefinition, obs: str = "obs", ke
 
 def observation_codes_long(obs: DataFrame, definition: ReportDefinition) -> DataFrame:
     """``(encounter_id, column_pos, code)``: each column's smallest code among an encounter's
-    coded observations that match one of its rules (broadcast rule list, then one small
+    coded observations that match one of its rules (a join with the short rule list, then one small
     aggregate keyed by encounter and column; copies cannot change a minimum)."""
     spark = obs.sparkSession
     rules = spark.createDataFrame(
@@ -140,7 +131,7 @@ def observation_codes_long(obs: DataFrame, definition: ReportDefinition) -> Data
     )
     matched = obs.where(F.col("encounter_id").isNotNull() & F.col("value_coded").isNotNull()).select(
         "encounter_id", "concept_id", "value_coded"
-    ).join(F.broadcast(rules), ["concept_id", "value_coded"])
+    ).join(rules, ["concept_id", "value_coded"])
     return matched.groupBy("encounter_id", "column_pos").agg(F.min("code").alias("code"))
 
 

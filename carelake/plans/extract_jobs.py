@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,8 +106,8 @@ def dedupe_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 def observation_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check each observation's value against its concept's datatype; quarantine failures.
 
-    Writes passing rows to a clean table and failing rows, with their problem, to a
-    quarantine table; returns the failures.
+    One pass writes passing rows to the table ``result=clean`` and failing rows, with their problem,
+    to ``result=quarantine``; returns the failures.
     """
     obs = obs_ops.dedupe_observations(table(spark, base_dir, "obs"))
     concepts = table(spark, base_dir, "concepts").select("concept_id", "datatype")
@@ -125,13 +124,12 @@ def observation_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(~F.coalesce(req_present, F.lit(False)), F.lit("missing_value"))
         .when(F.coalesce(extra, F.lit(False)), F.lit("extra_value"))
     )
-    labelled = checked.withColumn("problem", problem).persist(StorageLevel.MEMORY_AND_DISK)  # feeds two tables
+    labelled = checked.withColumn("problem", problem)
+    result = F.when(F.col("problem").isNull(), "clean").otherwise("quarantine")
     root = run_dir(spark, "observation_validation")
-    sinks.write_parquet(labelled.where(F.col("problem").isNull()).drop("problem", "datatype"), f"{root}/clean")
-    failures = labelled.where(F.col("problem").isNotNull()).select("obs_id", "concept_id", "datatype", "problem")
-    sinks.write_parquet(failures, f"{root}/quarantine")
-    labelled.unpersist()
-    return sinks.read_parquet_like(spark, f"{root}/quarantine", failures)
+    sinks.write_parquet(labelled.withColumn("result", result), root, partition_by=["result"])
+    failures = labelled.select("obs_id", "concept_id", "datatype", "problem")
+    return sinks.read_partition(spark, f"{root}/result=quarantine", failures)
 
 
 def _or(conds):

@@ -7,9 +7,10 @@ aggregates, so training data never leaves the cluster, and scoring is a projecti
   known, trained on the older schedules and evaluated on the newer ones (a time split), then
   applied to every oncology encounter that schedules a return.
 * ``numeric_value_anomaly_model``: robust ranges (median and median absolute deviation) per
-  numeric question and per patient, learned with mergeable quantile sketches; a value far from
-  both, a ratio near 100 or 1/100 of the patient's usual value, or a zero or negative value on
-  a question whose values are normally positive, is flagged.
+  numeric question and a usual value per patient, learned with mergeable quantile sketches. What is
+  expected moves from the question's median towards the patient's own as their values add up. A
+  value far from both, one near 100 or 1/100 times the expected one, or a zero or negative value
+  on a question whose values are normally positive, is flagged.
 * ``cancer_type_imputation_model``: regularised multinomial logistic regression over hashed
   tokens (the other coded report answers and the words of the free-text answers), fitted on
   oncology encounters with a recorded cancer type and used to propose one where it is missing.
@@ -33,17 +34,16 @@ from carelake.operators import packed_tables
 from carelake.operators.codebook import ReportDefinition
 from carelake.operators.sequence import day_bucket, sequence_scan
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
-from carelake.workspace import cut_lineage
+from carelake.workspace import cut_lineage, stored
 
 MISSED_GRACE_DAYS = 30  # a return more than this late (or never) counts as missed
-TRAIN_SHARE = 0.8  # the older share of labelled schedules used for training
+TRAIN_SHARE = 0.8  # the older share of labelled schedules, used for training when the rest is held back
 ROBUST_Z = 6.0  # distance from the median, in robust standard deviations, that is implausible
-UNIT_RATIO = (50.0, 200.0)  # a value this many times the patient's usual one looks like a unit slip
+UNIT_RATIO = (50.0, 200.0)  # a value this many times the expected one looks like a unit slip
 MAD_TO_SIGMA = 1.4826  # median absolute deviation to standard deviation, normal data
-MIN_PATIENT_VALUES = 3  # values a patient needs before their own median is trusted
+PRIOR_VALUES = 2.0  # how many values of a patient the question's median outweighs
 QUANTILE_ACCURACY = 10_000
 HASH_FEATURES = 1 << 12
-SEED = 7
 RISK_COLUMNS = ("cur_visit_type", "ecog_performance", "patient_on_chemo", "treatment_plan", "cancer_stage")
 WORD_PATTERN = r"[^\p{L}]+"  # free text is split on anything that is not a letter
 
@@ -72,7 +72,8 @@ def missed_visit_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per scheduled return at a known encounter, with features and outcome.
 
     ``missed`` is 1 when the next visit came more than the grace period late or never, 0
-    otherwise, and NULL when the data end too early to know.
+    otherwise, and NULL when the data end too early to know or the return is dated before the
+    encounter that schedules it, as placeholder dates are.
     """
     from carelake.plans.timeline_jobs import return_to_clinic_adherence
 
@@ -84,7 +85,9 @@ def missed_visit_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     report = latest.select("encounter_id", *definition.select_exprs("obs"))
     ex = adherence.join(visits, ["encounter_id", "patient_id"]).join(report, "encounter_id", "left")
     late = F.col("next_visit_date").isNull() | (F.col("days_late") > MISSED_GRACE_DAYS)
-    known = F.date_add(F.col("scheduled_date"), MISSED_GRACE_DAYS) < horizon
+    known = (F.date_add(F.col("scheduled_date"), MISSED_GRACE_DAYS) < horizon) & (
+        F.col("scheduled_date") >= F.to_date("encounter_datetime")
+    )
     tokens = F.filter(
         F.array(
             _tokens("loc", F.col("location_id")),
@@ -116,13 +119,17 @@ def _risk_pipeline() -> Pipeline:
 @dataclass
 class RiskModel:
     model: PipelineModel
-    cutoff_day: int
-    test_auc: float | None
+    test_auc: float | None = None
+
 
+def fit_missed_visit_model(examples: DataFrame, evaluate: bool = False, train_share: float = TRAIN_SHARE) -> RiskModel:
+    """Fit on all schedules with a known outcome.
 
-def fit_missed_visit_model(examples: DataFrame, train_share: float = TRAIN_SHARE) -> RiskModel:
-    """Fit on the older labelled schedules; report the area under ROC on the newer ones."""
+    With ``evaluate``, fit on the older ones only and report the area under ROC on the newer ones.
+    """
     labelled = examples.where(F.col("missed").isNotNull()).withColumn("_day", F.unix_date("scheduled_date"))
+    if not evaluate:
+        return RiskModel(_risk_pipeline().fit(labelled))
     cutoff = labelled.approxQuantile("_day", [train_share], 0.001)
     cutoff_day = int(cutoff[0]) if cutoff else 0
     train = labelled.where(F.col("_day") <= cutoff_day)
@@ -131,12 +138,12 @@ def fit_missed_visit_model(examples: DataFrame, train_share: float = TRAIN_SHARE
     auc = None
     if not test.isEmpty() and test.select("missed").distinct().count() > 1:
         auc = BinaryClassificationEvaluator(labelCol="missed", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
-    return RiskModel(model, cutoff_day, auc)
+    return RiskModel(model, auc)
 
 
 def missed_visit_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk that the patient misses the return scheduled at each oncology encounter."""
-    # fitted, evaluated and scored: materialised once in shared storage, not on executor heaps
+    # fitted and scored: materialised once in shared storage, not on executor heaps
     examples = cut_lineage(missed_visit_examples(spark, base_dir))
     fitted = fit_missed_visit_model(examples)
     onc = examples.where(F.col("encounter_type").isin(list(ONCOLOGY_TYPES)))
@@ -154,13 +161,16 @@ def numeric_ranges(values: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Learned ranges: per question (median, robust sd, low percentile) and per patient (median).
 
     Medians and absolute deviations come from ``percentile_approx``, a mergeable sketch, so a
-    question holding a large share of rows is summarised on every task and merged.
+    question holding a large share of rows is summarised on every task and merged. The table of
+    questions is stored before values are joined with it: Spark sees how small it is and need
+    not shuffle the values by question.
     """
     med = F.percentile_approx("value_numeric", 0.5, QUANTILE_ACCURACY)
-    per_q = values.groupBy("concept_id").agg(
-        med.alias("q_median"),
-        F.percentile_approx("value_numeric", 0.01, QUANTILE_ACCURACY).alias("q_p01"),
-        F.count(F.lit(1)).alias("q_n"),
+    per_q = stored(
+        values.groupBy("concept_id").agg(
+            med.alias("q_median"), F.percentile_approx("value_numeric", 0.01, QUANTILE_ACCURACY).alias("q_p01")
+        ),
+        "numeric_medians",
     )
     dev = values.join(per_q.select("concept_id", "q_median"), "concept_id").select(
         "concept_id", F.abs(F.col("value_numeric") - F.col("q_median")).alias("dev")
@@ -169,28 +179,26 @@ def numeric_ranges(values: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_q = per_q.join(mad, "concept_id").withColumn(
         "q_sd", F.greatest(F.col("q_mad") * F.lit(MAD_TO_SIGMA), F.abs(F.col("q_median")) * F.lit(0.01), F.lit(1e-9))
     )
-    per_p = (
-        values.groupBy("concept_id", "person_id")
-        .agg(med.alias("p_median"), F.count(F.lit(1)).alias("p_n"))
-        .where(F.col("p_n") >= MIN_PATIENT_VALUES)
-    )
-    return per_q, per_p
+    per_p = values.groupBy("concept_id", "person_id").agg(med.alias("p_median"), F.count(F.lit(1)).alias("p_n"))
+    return stored(per_q, "numeric_ranges"), per_p
 
 
 def score_numeric_values(values: DataFrame, per_q: DataFrame, per_p: DataFrame) -> DataFrame:
     """Every value with its expected value, robust z-score and the reason it is implausible."""
     v = F.col("value_numeric")
     scored = values.join(per_q, "concept_id").join(per_p, ["concept_id", "person_id"], "left")
-    expected = F.coalesce(F.col("p_median"), F.col("q_median"))
+    others = F.coalesce(F.col("p_n") - 1, F.lit(0))  # a value says nothing about what to expect of itself
+    own = others / (others + PRIOR_VALUES)
+    expected = F.col("q_median") + own * (F.coalesce("p_median", "q_median") - F.col("q_median"))
     z_q = F.abs(v - F.col("q_median")) / F.col("q_sd")
-    z_p = F.abs(v - F.col("p_median")) / F.col("q_sd")
-    ratio = F.when(F.col("p_median") > 0, v / F.col("p_median"))
+    z_expected = F.abs(v - expected) / F.col("q_sd")
+    ratio = F.when((others > 0) & (expected > 0), v / expected)  # a slip shows against the patient's other values
     lo, hi = UNIT_RATIO
     unit_slip = (ratio.between(lo, hi)) | (ratio.between(1.0 / hi, 1.0 / lo))
     reason = (
         F.when((v <= 0) & (F.col("q_p01") > 0), F.lit("non_positive"))
         .when(F.coalesce(unit_slip, F.lit(False)), F.lit("unit_error"))
-        .when((z_q > ROBUST_Z) & F.coalesce(z_p > ROBUST_Z, F.lit(True)), F.lit("outlier"))
+        .when((z_q > ROBUST_Z) & (z_expected > ROBUST_Z), F.lit("outlier"))
     )
     return scored.select(
         "obs_id", "person_id", "concept_id", "value_numeric",
@@ -213,7 +221,7 @@ def numeric_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def numeric_value_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Implausible numeric measurements, with the expected value and the reason."""
-    values = numeric_values(spark, base_dir)
+    values = stored(numeric_values(spark, base_dir), "numeric_values")
     per_q, per_p = numeric_ranges(values)
     return score_numeric_values(values, per_q, per_p).where(F.col("reason").isNotNull())
 
@@ -259,15 +267,18 @@ def _imputation_pipeline() -> Pipeline:
 class ImputationModel:
     model: PipelineModel
     labels: list[int]  # class index -> cancer_type code
-    held_out_accuracy: float | None
+    held_out_accuracy: float | None = None
 
     def predicted_code(self, prediction: Column) -> Column:
         codes = F.array(*[F.lit(c) for c in self.labels])
         return F.element_at(codes, prediction.cast("int") + 1)
 
 
-def fit_cancer_type_model(examples: DataFrame, test_share: float = 0.2) -> ImputationModel:
-    """Fit on a random share of encounters with a cancer type; report accuracy on the rest.
+def fit_cancer_type_model(examples: DataFrame, evaluate: bool = False, test_share: float = 0.2) -> ImputationModel:
+    """Fit on all encounters with a cancer type.
+
+    With ``evaluate``, a share of the patients is held back with all their encounters, and the accuracy
+    on those is reported.
 
     Codes are indexed to contiguous class numbers first (the classifier needs 0..k-1), and
     predictions are mapped back through the same index.
@@ -276,7 +287,10 @@ def fit_cancer_type_model(examples: DataFrame, test_share: float = 0.2) -> Imput
     indexer = StringIndexer(inputCol="cancer_type", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
     labels = [int(x) for x in indexer.labels]
     indexed = indexer.transform(labelled)
-    train, test = indexed.randomSplit([1 - test_share, test_share], seed=SEED)
+    if not evaluate:
+        return ImputationModel(_imputation_pipeline().fit(indexed), labels)
+    held_back = F.pmod(F.xxhash64("person_id"), F.lit(1000)) < test_share * 1000
+    train, test = indexed.where(~held_back), indexed.where(held_back)
     model = _imputation_pipeline().fit(train)
     acc = None
     if not test.isEmpty():

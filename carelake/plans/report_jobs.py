@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from carelake.operators import observations as obs_ops
 from carelake.operators import packed_tables, report_stats
-from carelake.operators.codebook import ReportDefinition
 from carelake.plans.common import ONCOLOGY_TYPES, report_definition, table
 from carelake.plans import loads
 from carelake.sources import sinks
-from carelake.workspace import job_dir
+from carelake.workspace import job_dir, stored
 
 
 def _cohort(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,19 +101,24 @@ def unmapped_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coded answers that changed between an encounter's first and latest packed version."""
+    """Coded answers that changed between an encounter's first and latest packed version.
+
+    Strings are decoded where they are read; only their codes are shuffled.
+    """
+    definition = report_definition(spark, base_dir)
     flat = table(spark, base_dir, "flat_obs")
+    decoded = flat.select("encounter_id", "date_created", report_stats.code_array(definition).alias("codes"))
     versions = (
-        flat.groupBy("encounter_id")
+        decoded.groupBy("encounter_id")
         .agg(
-            F.min_by("obs", "date_created").alias("first_obs"),
-            F.max_by("obs", "date_created").alias("last_obs"),
+            F.min_by("codes", "date_created").alias("first_codes"),
+            F.max_by("codes", "date_created").alias("last_codes"),
             F.min("date_created").alias("_first"),
             F.max("date_created").alias("_last"),
         )
         .where(F.col("_first") < F.col("_last"))
     )
-    return report_stats.code_changes(versions, report_definition(spark, base_dir))
+    return report_stats.code_changes(versions, definition)
 
 
 def report_from_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,20 +128,11 @@ def report_from_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     smallest code among the encounter's coded observations that match one of its rules.
     """
     definition = report_definition(spark, base_dir)
-    return _report_from_observations(spark, base_dir, definition, prefix="")
-
-
-def _report_from_observations(spark: SparkSession, base_dir: str, definition: ReportDefinition, prefix: str) -> DataFrame:
-    obs = table(spark, base_dir, "obs")
     enc = obs_ops.cohort_by_encounter_type(table(spark, base_dir, "encounters"), ONCOLOGY_TYPES).select(
         "encounter_id", "patient_id", "encounter_type", "location_id"
     )
-    with_obs = enc.join(obs.select("encounter_id").where(F.col("encounter_id").isNotNull()), "encounter_id", "left_semi")
-    codes = report_stats.codes_from_observations(obs, definition, prefix="_b")
-    coded = definition.coded_columns
-    out = with_obs.join(codes, "encounter_id", "left")
-    names = [(f"_b{c.pos}", c.name if not prefix else f"{prefix}{c.pos}") for c in coded]
-    return out.select("encounter_id", "patient_id", "encounter_type", "location_id", *[F.col(s).alias(d) for s, d in names])
+    in_cohort = table(spark, base_dir, "obs").join(enc.select("encounter_id"), "encounter_id", "left_semi")
+    return enc.join(report_stats.codes_from_observations(in_cohort, definition), "encounter_id")
 
 
 def report_vs_observations_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,7 +153,7 @@ def report_vs_observations_reconciliation(spark: SparkSession, base_dir: str) ->
         .select("encounter_id")
         .join(obs.select("encounter_id").where(F.col("encounter_id").isNotNull()), "encounter_id", "left_semi")
     )
-    compared = a_keys.join(b_keys, "encounter_id", "left_semi")
+    compared = stored(a_keys.join(b_keys, "encounter_id", "left_semi"), "reconciliation_keys")
     latest = packed_tables.latest_versions(flat).join(compared, "encounter_id", "left_semi")
     a_long = report_stats.codes_long(latest, definition)
     b_long = report_stats.observation_codes_long(obs, definition)

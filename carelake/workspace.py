@@ -41,6 +41,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/carelake/rdd-checkpoints")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a table of its own and read it back, so that several steps share one computation.
+
+    Unlike a checkpoint's, the table's size is known to Spark, which then broadcasts small ones.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return it with a short lineage.
 

@@ -71,7 +71,7 @@ def test_cancer_type_imputation_learns_a_planted_signal(spark):
         toks += [f"w:word{ct}" for _ in range(rnd.randint(0, 2))] + [f"w:noise{rnd.randint(0, 30)}"]
         rows.append((i, i, ct if i % 5 else None, toks))
     examples = spark.createDataFrame(rows, "encounter_id long, person_id long, cancer_type int, tokens array<string>")
-    fitted = model_jobs.fit_cancer_type_model(examples)
+    fitted = model_jobs.fit_cancer_type_model(examples, evaluate=True)
     assert fitted.held_out_accuracy is not None and fitted.held_out_accuracy > 0.7
     missing = examples.where("cancer_type IS NULL")
     pred = fitted.model.transform(missing).select(fitted.predicted_code(F.col("prediction")).alias("p"))
@@ -90,7 +90,7 @@ def test_cancer_type_imputation_job(spark):
 
 def test_missed_visit_model_ranks_better_than_chance(spark):
     examples = model_jobs.missed_visit_examples(spark, data_dir("sf0.01")).cache()
-    fitted = model_jobs.fit_missed_visit_model(examples)
+    fitted = model_jobs.fit_missed_visit_model(examples, evaluate=True)
     assert fitted.test_auc is not None and fitted.test_auc > 0.55
     scored = model_jobs.missed_visit_risk_model(spark, data_dir("sf0.01"))
     assert scored.where("risk < 0 OR risk > 1 OR risk IS NULL").count() == 0
@@ -121,5 +121,22 @@ def test_anomaly_model_flags_injected_errors(spark):
     assert flagged[bad_id(rows, 1, 100.0)] == "unit_error"
 
 
+def test_expected_value_follows_a_patients_own_values_gradually(spark):
+    """Made-up weights: most patients near 70, and patients with 1 to 12 equal values of 200."""
+    usual = [(i, i, 20001, 60.0 + i % 20) for i in range(1000)]
+    heavy = [(2000 + 20 * n + k, 1000 + n, 20001, 200.0) for n in range(1, 13) for k in range(n)]
+    values = spark.createDataFrame(usual + heavy, "obs_id long, person_id long, concept_id int, value_numeric double")
+    scored = model_jobs.score_numeric_values(values, *model_jobs.numeric_ranges(values)).where("value_numeric = 200")
+    expected = [r.e for r in scored.groupBy("person_id").agg(F.max("expected_value").alias("e")).orderBy("person_id").collect()]
+    steps = [b - a for a, b in zip(expected, expected[1:])]
+    assert 60 < expected[0] < 80 and all(s > 0 for s in steps) and max(steps) < 50
+
+
+def test_placeholder_return_dates_are_no_missed_visits(spark):
+    examples = model_jobs.missed_visit_examples(spark, data_dir("sf0.01"))
+    early = examples.where("lead_days < 0")
+    assert early.count() > 0 and early.where("missed IS NOT NULL").count() == 0
+
+
 def bad_id(rows, person, factor):
     return max(r[0] for r in rows if r[1] == person)

@@ -41,7 +41,7 @@ def test_validation_clean_and_quarantine_cover_every_observation(spark):
     base = data_dir("odd")
     failures = extract_jobs.observation_validation(spark, base)
     run = _latest_run(spark, "observation_validation")
-    clean = spark.read.parquet(os.path.join(run, "clean"))
+    clean = spark.read.parquet(os.path.join(run, "result=clean"))
     distinct_ids = read_table(spark, base, "obs").select("obs_id").distinct().count()
     assert clean.count() + failures.count() == distinct_ids
     assert clean.select("obs_id").distinct().count() == clean.count()
