@@ -131,14 +131,12 @@ def pack_sequences(pieces: DataFrame, capacity: int, keys: tuple[str, ...] = ("d
     shift = 1 << 44
     firsts = plan[:, 0] * shift + plan[:, 1] if len(plan) else np.empty(0, np.int64)
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("length", "_number"))
-            _, first, sequence, times, offset = plan[np.searchsorted(firsts, length * shift + number, side="right") - 1].T
-            nth = number - first
-            out = batch.drop_columns(["_number"])
-            out = out.append_column("sequence_id", pa.array(sequence + nth // times))
-            yield out.append_column("offset", pa.array(offset + nth % times * length))
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        length, number = length.to_numpy(), number.to_numpy()
+        _, first, sequence, times, offset = plan[np.searchsorted(firsts, length * shift + number, side="right") - 1].T
+        nth = number - first
+        places = pa.array(sequence + nth // times), pa.array(offset + nth % times * length)
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     salted = pieces.withColumn("_salt", F.pmod(F.xxhash64(*keys), F.lit(SALTS)).cast("int"))
     before = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
@@ -147,9 +145,10 @@ def pack_sequences(pieces: DataFrame, capacity: int, keys: tuple[str, ...] = ("d
     )
     own = F.row_number().over(Window.partitionBy("length", "_salt").orderBy(*keys)) - 1
     numbered = salted.withColumn("_own", own).join(base, ["length", "_salt"])
-    numbered = numbered.select(*pieces.columns, (F.col("_base") + F.col("_own")).alias("_number"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    # only lengths and numbers are sent to Python, not the pieces' ids
+    placed = F.arrow_udf(place, "sequence_id long, offset long")("length", F.col("_base") + F.col("_own"))
+    numbered = numbered.select(*pieces.columns, placed.alias("_place"))
+    return numbered.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
