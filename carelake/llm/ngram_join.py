@@ -80,6 +80,18 @@ def text_signatures(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, id long, tokens array<int>")
 
 
+def needed_runs(least: float, recall: float) -> int:
+    """How many runs a pair of similarity ``least`` needs to meet with a chance of ``recall``.
+
+    Counts on every bucket being split as often as allowed: a pair then meets again if both texts agree
+    in the token of at least one child.
+    """
+    meets = 1.0
+    for _ in range(SPLITS):
+        meets = 1 - (1 - least * meets) ** CHILDREN
+    return math.ceil(math.log(1 - recall) / math.log(1 - least * meets))
+
+
 def chosen_paths(texts: DataFrame, runs: int, folder: str) -> DataFrame:
     """The buckets (``path``) in which each text (``id``, ``tokens``) meets others, with its tokens.
 
@@ -103,7 +115,8 @@ def chosen_paths(texts: DataFrame, runs: int, folder: str) -> DataFrame:
         done.append(small.select("id", "path"))
         if level < SPLITS:
             large = met.where(~ends).join(texts.select("id", "tokens"), "id")
-            picks = [F.pmod(F.xxhash64("path", F.lit(i)), F.lit(TOKENS)).cast("int") + 1 for i in range(CHILDREN)]
+            sampled = F.xxhash64("path", F.lit(level))  # children follow different tokens
+            picks = [F.pmod(F.pmod(sampled, F.lit(TOKENS)) + i * (TOKENS // CHILDREN), F.lit(TOKENS)).cast("int") + 1 for i in range(CHILDREN)]
             children = [F.xxhash64("path", p, F.element_at("tokens", p)) for p in picks]
             paths = large.select("id", F.explode(F.array(*children)).alias("path"), F.col("count").alias("above"))
     return reduce(DataFrame.unionByName, done).join(texts.select("id", "tokens"), "id")
@@ -170,8 +183,7 @@ def similar_texts(documents: DataFrame, folder: str, n: int = 5, least: float =
     texts = signed.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens"))
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - least))
-    groups = connected(_alike(chosen_paths(texts, runs, folder), least)).withColumnRenamed("root", "group")
+    groups = connected(_alike(chosen_paths(texts, needed_runs(least, recall), folder), least)).withColumnRenamed("root", "group")
     chosen = groups.join(texts.drop("tokens"), "id")
     whole = documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["id"])
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from carelake.llm import token_ids
+from carelake.llm import ngram_join, token_ids
 from carelake.llm.language_id import learn_languages, predict_language
 from carelake.llm.license_scan import license_spans
 from carelake.llm.mixing import mix_sources
@@ -251,3 +251,22 @@ def test_scores_follow_token_counts_and_a_learned_model(spark, documents, tmp_pa
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert row["base_score"] == pytest.approx(sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (kinds + 1))) for t in own))
         assert row["score"] < 0 and math.isfinite(row["score"])
+
+
+def test_pairs_meet_in_buckets_that_are_split(spark, tmp_path, monkeypatch):
+    """Invented texts that all share half their words, and for each a copy just above the threshold."""
+    monkeypatch.setattr(ngram_join, "BUCKET", 20)
+    rng = np.random.default_rng(12)
+    common = [f"c{i}" for i in range(60)]
+    rows = []
+    for i in range(250):
+        own = [f"w{x}" for x in rng.integers(0, 1 << 40, 72)]
+        rows += [(2 * i, " ".join(common + own[:60])), (2 * i + 1, " ".join(common + own[:48] + own[60:]))]
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert [(r.n_links, r.class_id) for r in found.orderBy("doc_id").collect()] == [(1, i // 2 * 2) for i in range(500)]
+    levels = [p for p in tmp_path.iterdir() if p.name.startswith("paths_")]
+    assert len(levels) == ngram_join.SPLITS + 1
+
+
+def test_more_runs_make_up_for_splits():
+    assert ngram_join.needed_runs(0.8, 0.9999) == 7
