@@ -14,14 +14,16 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.arrow_text import ranges
-from carelake.llm.links import consecutive
 
-#: Codes and queries that meet in one unit of work, and queries searched at a time.
-BLOCK, QUERIES, STEP = 8192, 4096, 128
+#: ``n`` codes are cut into sqrt(n) / ``SPREAD`` blocks, so that neither the blocks, each of which
+#: searches all queries, nor the codes in a block grow as fast as the table.
+SPREAD = 16
+#: Queries searched at a time.
+STEP = 128
 
 
 def sign_codes(embeddings: DataFrame) -> DataFrame:
@@ -94,38 +96,48 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     Both tables have ``vec_id``, ``bits`` and ``code``; codes of different length are not compared.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``distance``; ties go to the smaller ``vec_id``,
-    and a query with fewer than ``k`` other codes gets them all. Repeated rows count once. Codes and
-    queries are cut into blocks, every block of codes is searched for every block of queries, and
-    the blocks' nearest are ranked together.
+    and a query with fewer than ``k`` other codes gets them all. Repeated rows count once. Codes are cut
+    into blocks of a partition each. A block is indexed once, all queries pass by it, and the blocks'
+    nearest are ranked together.
     """
-    sizes = codes.groupBy("bits").agg(F.ceil(F.count("*") / BLOCK).alias("_blocks"))
-    sizes = sizes.join(queries.groupBy("bits").agg(F.ceil(F.count("*") / QUERIES).alias("_parts")), "bits")
+    sizes = codes.groupBy("bits").agg(F.ceil(F.sqrt(F.count("*")) / SPREAD).alias("_blocks"))  # a row per code length
+    shorter = Window.orderBy("bits").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_first", F.coalesce(F.sum("_blocks").over(shorter), F.lit(0)))
+    blocks = sizes.agg(F.sum("_blocks")).first()[0] or 1
 
-    def dealt(rows: DataFrame, own: str, other: str, asked: bool) -> DataFrame:
-        mine = F.pmod(F.xxhash64("vec_id"), F.col(own))
-        rows = rows.distinct().join(sizes, "bits").withColumn("_mine", mine)
-        rows = rows.withColumn("_other", F.explode(F.expr(f"sequence(0L, {other} - 1)")))
-        unit = F.xxhash64("bits", *(("_other", "_mine") if asked else ("_mine", "_other")))
-        return rows.select("vec_id", "bits", "code", F.lit(asked).alias("asked"), unit.alias("_unit"))
+    def dealt(rows: DataFrame, block: Column, asked: bool) -> DataFrame:
+        return rows.distinct().join(sizes, "bits").select("vec_id", "bits", "code", F.lit(asked).alias("asked"), block.alias("_block"))
+
+    def numbers(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        code = rows.column("code")
+        flat = (code.combine_chunks() if isinstance(code, pa.ChunkedArray) else code).flatten()
+        return rows.column("vec_id").to_numpy(), flat.to_numpy().view(np.uint64).reshape(rows.num_rows, -1)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in consecutive(batches):
-            asked, ids = unit["asked"].to_numpy(), unit["vec_id"].to_numpy()
-            words = unit["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-            if asked.all() or not asked.any():
+        held, ids, index = [], None, None
+        for batch in batches:  # the block's codes come first
+            first = int(np.searchsorted(batch.column("asked").to_numpy(zero_copy_only=False), True))
+            if first:
+                held.append(batch.slice(0, first))
+            if first == batch.num_rows or not held:
                 continue
-            index = SegmentIndex(words[~asked], unit["bits"][0].as_py())
-            for start in range(0, int(asked.sum()), STEP):
-                query, row, distance = index.nearest(words[asked][start : start + STEP], k + 1)
-                query, near = ids[asked][start + query], ids[~asked][row]
+            if index is None:
+                ids, codes_ = numbers(pa.Table.from_batches(held))
+                index = SegmentIndex(codes_, batch.column("bits")[0].as_py())
+            asked, words = numbers(batch.slice(first))
+            for start in range(0, len(asked), STEP):
+                query, row, distance = index.nearest(words[start : start + STEP], k + 1)
+                query, near = asked[start + query], ids[row]
                 order = np.lexsort((near, distance, query))
                 order = order[query[order] != near[order]]
                 first = np.searchsorted(query[order], query[order])
                 order = order[np.arange(len(order)) - first < k]
                 yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (query, near, distance)], ["query_id", "vec_id", "distance"])
 
-    units = dealt(codes, "_blocks", "_parts", False).unionByName(dealt(queries, "_parts", "_blocks", True))
-    found = units.repartition("_unit").sortWithinPartitions("_unit").mapInArrow(search, "query_id long, vec_id long, distance long")
+    own = F.col("_first") + F.pmod(F.xxhash64("vec_id"), F.col("_blocks"))
+    units = dealt(codes, own, False).unionByName(dealt(queries, F.explode(F.expr("sequence(_first, _first + _blocks - 1)")), True))
+    units = units.repartitionById(blocks, F.col("_block").cast("int")).sortWithinPartitions("asked")
+    found = units.mapInArrow(search, "query_id long, vec_id long, distance long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
