@@ -30,9 +30,8 @@ from carelake.workspace import run_dir
 #: Text bytes per block of documents.
 BLOCK_BYTES = 12 << 20
 SLICE = 4 << 20
-#: Longest context in bytes, and the size of each predictor's hashed table.
-ORDER, SLOT_BITS = 4, 19
-SLOTS = 1 << SLOT_BITS
+#: Longest context in bytes.
+ORDER = 4
 #: Grams per learning step, cells of the adaptive map for each set of weights, and the learning rate.
 STEP, CELLS = 4096, 24
 RATE = 0.03
@@ -59,34 +58,38 @@ def _total(tables: list[pa.Table]) -> pa.Table:
     return total.rename_columns({"n_sum": "n"}).combine_chunks()
 
 
-def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each gram, bit and context length the slot of its counts; and the bits themselves."""
+def _slots(grams: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each gram, bit and context length the slot of its counts; and the bits themselves.
+
+    The tables of all context lengths lie one after another; ``sizes`` are their binary logarithms.
+    """
     symbol = grams & 0xFF
     place = np.arange(8)
     node = (1 << place) | (symbol[:, None] >> (8 - place))
     slots = np.empty((ORDER + 1, len(grams), 8), np.int64)
     for order in range(ORDER + 1):
         context = (grams >> 8 & ((1 << 8 * order) - 1)) << 3 | order
-        slots[order] = mixed((context[:, None] << 8 | node).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+        slots[order] = mixed((context[:, None] << 8 | node).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - sizes[order])
+        slots[order] += sum(1 << size for size in sizes[:order])
     return slots, symbol[:, None] >> (7 - place) & 1
 
 
 class ContextMixer:
     """Hashed bit counts by context length, gated mixing weights and the adaptive map."""
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts  # context length, slot, bit
+    def __init__(self, counts: np.ndarray, sizes: list[int]):
+        self.counts, self.sizes = counts, sizes  # counts by slot and bit
         self.weights = np.full((GATES, ORDER + 1), 1.2 / (ORDER + 1), np.float32)
         self.slopes = np.zeros((GATES, ORDER + 1))  # squared slopes so far; they shorten the steps
         self.hits = np.zeros((GATES, CELLS, 2))
 
     def _mix(self, grams: np.ndarray, seen: int) -> tuple[np.ndarray, ...]:
         """``seen``: how often each gram is taken out of the counts first, to learn from unseen bits."""
-        slots, bits = _slots(grams)
+        slots, bits = _slots(grams, self.sizes)
         inputs = np.empty((ORDER + 1, *bits.shape), np.float32)
         known = np.zeros(bits.shape, np.int64)
         for order in range(ORDER + 1):
-            zero, one = self.counts[order][slots[order]].transpose(2, 0, 1)
+            zero, one = self.counts[slots[order]].transpose(2, 0, 1)
             if seen:
                 zero, one = np.maximum(zero - (bits == 0), 0), np.maximum(one - bits, 0)
             inputs[order] = np.log((one + 0.05) / (zero + 0.05))
@@ -144,37 +147,35 @@ def learn_mixer(vocabulary: DataFrame) -> ContextMixer:
     """Learn from all training words, given as rows of packed ``words``.
 
     The counts of all tasks are added up. Each task then learns weights in one online pass over its
-    own words, and these are averaged. The model has a fixed size.
+    own words, and these are averaged. Each context length's table has room for all contexts that the
+    corpus holds, which are runs of at most ``ORDER`` + 1 bytes within words.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ORDER + 1, SLOTS * 2), np.float32)
+    def grams_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, times = _training_grams(batches)
         for start in range(0, len(grams), 16 * STEP):
-            slots, bits = _slots(grams[start : start + 16 * STEP])
-            n = np.repeat(times[start : start + 16 * STEP], 8)
-            for order in range(ORDER + 1):
-                counts[order] += np.bincount((slots[order] * 2 + bits).ravel(), n, SLOTS * 2)
-        if len(grams):
-            yield pa.RecordBatch.from_pydict({"part": list(range(ORDER + 1)), "data": [x.tobytes() for x in counts]})
+            yield pa.RecordBatch.from_pydict({"gram": grams[start : start + 16 * STEP], "n": times[start : start + 16 * STEP]})
+
+    grams = vocabulary.mapInArrow(grams_of, "gram long, n double").groupBy("gram").agg(F.sum("n").alias("n"))
+    longest = F.lit((1 << 8 * (ORDER + 1)) - 1)
+    held = grams.agg(*[F.approx_count_distinct(F.col("gram").bitwiseAND(F.shiftright(longest, 8 * (ORDER - order)))) for order in range(ORDER + 1)]).first()
+    sizes = [max(8, math.ceil(math.log2(8 * n + 1))) for n in held]  # a gram has eight contexts, one for each bit
 
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                total[row["part"]] = total.get(row["part"], 0) + np.frombuffer(row["data"], np.float32)
-        for part, data in total.items():
-            yield pa.RecordBatch.from_pydict({"part": [part], "data": [data.tobytes()]})
-
-    counts = np.zeros((ORDER + 1, SLOTS, 2), np.float32)
-    kind = "part long, data binary"
-    for part, data in vocabulary.mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
-        counts[part] = np.frombuffer(data, np.float32).reshape(SLOTS, 2)
-    mixer = ContextMixer(counts)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(mixer)  # of fixed size
+            slots, bits = _slots(batch.column("gram").to_numpy(), sizes)
+            place, at = np.unique(slots * 2 + bits, return_inverse=True)
+            n = np.broadcast_to(batch.column("n").to_numpy()[:, None], slots.shape)
+            yield pa.RecordBatch.from_pydict({"place": place, "n": np.bincount(at.ravel(), n.ravel(), len(place))})
+
+    counts = np.zeros(2 * sum(1 << size for size in sizes), np.float32)
+    counted = grams.mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    counts[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    mixer = ContextMixer(counts.reshape(-1, 2), sizes)
+    shared = vocabulary.sparkSession.sparkContext.broadcast(mixer)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ContextMixer(shared.value.counts)
+        own = ContextMixer(shared.value.counts, sizes)
         grams, times = _training_grams(batches)
         order = np.random.default_rng(0).permutation(len(grams))
         own.learn(grams[order], times[order])
